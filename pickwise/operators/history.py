@@ -216,20 +216,24 @@ def rebuild_history(export_rows: DataFrame, selections: DataFrame) -> DataFrame:
     """History from the imported export followed by every selection.
 
     Export rows order by their id; selection ``seq`` continues after the
-    largest export id, and keys new to the export get ids above it.
+    largest export id, and keys new to the export get ids above it. The
+    export may be raw or already compacted (its ``last_seq`` keeps the
+    largest id of each key).
     """
-    top = max_of(export_rows, "behaviour_id")
+    top = max_of(export_rows, "last_seq")
     return fold_history(export_rows, selections, top, top)
 
 
-def merge_history(history: DataFrame, batch_selections: DataFrame) -> DataFrame:
+def merge_history(history: DataFrame, batch_selections: DataFrame, id_floor: int = 0) -> DataFrame:
     """Upsert a batch of selections (``seq`` 1.. within the batch) into a history.
 
     Known keys add their picks and take the latest state; order numbers
     continue after the largest ``last_seq`` and new keys get ids above the
-    largest ``behaviour_id``.
+    largest ``behaviour_id`` (and above ``id_floor``, the largest id ever
+    issued, which a compacted import may no longer show).
     """
-    return fold_history(history, batch_selections, max_of(history, "last_seq"), max_of(history, "behaviour_id"))
+    ids_from = max(max_of(history, "behaviour_id"), id_floor)
+    return fold_history(history, batch_selections, max_of(history, "last_seq"), ids_from)
 
 
 def number_history(history: DataFrame, start: int = 1) -> DataFrame:

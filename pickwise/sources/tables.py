@@ -23,8 +23,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW[name]).parquet(table_path(base, name))
 
 
+def stream_source_path(base: str, name: str) -> str:
+    """Source path of a stored table for a file stream.
+
+    The file source needs a folder or a glob, so the stored file's path is
+    turned into a glob that matches exactly that file (or folder).
+    """
+    path = table_path(base, name)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a folder (or file) of one input table as a stream, fixed schema."""
+    """Read a folder or glob of one input table's files as a stream, fixed schema."""
     ensure_settings(spark)
     reader = spark.readStream.schema(schemas.RAW[name])
     if max_files:
