@@ -44,7 +44,12 @@ def history(spark: SparkSession, base: str, before: datetime | None = None) -> D
 
 
 def catalog(spark: SparkSession, base: str) -> DataFrame:
-    return load_catalogs(read_table(spark, base, "picklist_responses"))
+    """Catalog of every space's first load, materialised once per job.
+
+    Decoding runs the payload UDF; the catalog feeds candidates, the IDF fit
+    and the name vectors, so it is checkpointed rather than decoded per use.
+    """
+    return load_catalogs(read_table(spark, base, "picklist_responses")).checkpoint(eager=True)
 
 
 def autocomplete_requests(spark: SparkSession, base: str) -> DataFrame:
