@@ -8,7 +8,7 @@ SAVE_REJECTS_SQL = """
 WITH s AS (SELECT DISTINCT ON (save_id) save_id, user_id, saved_at, records FROM form_saves),
 bad AS (
   SELECT save_id, user_id, saved_at, records,
-         list_position(list_transform(records, r -> r.selected_datatype IS NULL OR r.selected_dataid IS NULL
+         list_position(list_transform(records, lambda r: r.selected_datatype IS NULL OR r.selected_dataid IS NULL
                          OR r.display_data IS NULL OR r.formdata_snapshot IS NULL), true) AS p
   FROM s)
 SELECT save_id, user_id, saved_at,
@@ -33,15 +33,6 @@ WHERE entity_type IS NULL OR query IS NULL OR form_state IS NULL
    OR json_type(form_state) <> 'OBJECT'
 """
 
-APPROX_ACTIVE_USERS_DAILY_SQL = """
-WITH s AS (SELECT DISTINCT ON (save_id) * FROM form_saves),
-v AS (SELECT * FROM s WHERE records IS NOT NULL AND coalesce(list_bool_and(list_transform(records,
-        r -> r.selected_datatype IS NOT NULL AND r.selected_dataid IS NOT NULL
-             AND r.display_data IS NOT NULL AND r.formdata_snapshot IS NOT NULL)), true))
-SELECT CAST(saved_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS saves, count(DISTINCT user_id) AS users
-FROM v GROUP BY 1
-"""
-
 ORACLE_SQL = {
     "save_rejects": SAVE_REJECTS_SQL,
     "request_rejects": REQUEST_REJECTS_SQL,

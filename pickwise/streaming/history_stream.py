@@ -127,9 +127,8 @@ class HistoryStreamState:
         saves = self.spark.read.parquet(self.saves_path).filter("valid").select("save_id", "saved_at", "n_records")
         seqs = with_global_rank(
             saves, ["saved_at", "save_id"], name="seq",
-            after_sort=lambda d: d.select("save_id", "saved_at",
-                                          F.explode(F.sequence(F.lit(0), F.col("n_records") - 1)).alias("pos"))
-            .filter(F.col("pos") >= 0),
+            after_sort=lambda d: d.filter(F.col("n_records") > 0).select(
+                "save_id", "saved_at", F.explode(F.sequence(F.lit(0), F.col("n_records") - 1)).alias("pos")),
         ).select("save_id", "pos", "seq")
         last = seqs.select(F.col("save_id").alias("_ls"), F.col("pos").alias("_lp"), F.col("seq").alias("_lseq"))
         first = seqs.select(F.col("save_id").alias("_fs"), F.col("pos").alias("_fp"), F.col("seq").alias("_fseq"))
