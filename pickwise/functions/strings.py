@@ -56,3 +56,18 @@ def char_grams(col: Column, min_n: int = 2, max_n: int = 5) -> Column:
         ),
     )
     return F.when(n >= min_n, F.flatten(per_len)).otherwise(F.array().cast("array<string>"))
+
+
+def with_gram_rows(df, text_col: str, min_n: int = 2, max_n: int = 5, out: str = "gram"):
+    """One row per character n-gram occurrence of ``text_col`` (``min_n``..``max_n`` code points).
+
+    Two generators (start position, then length) and a substring replace the
+    nested array lambdas of ``char_grams``, so the work stays in generated code.
+    Overlapping and repeated grams give one row each; short text gives none.
+    """
+    n = F.length(F.col(text_col))
+    starts = df.withColumn("_len", n).filter(F.col("_len") >= min_n).withColumn(
+        "_i", F.explode(F.sequence(F.lit(1), F.col("_len") - min_n + 1)))
+    spans = starts.withColumn("_k", F.explode(F.sequence(
+        F.lit(min_n), F.least(F.lit(max_n), F.col("_len") - F.col("_i") + 1))))
+    return spans.withColumn(out, F.col(text_col).substr(F.col("_i"), F.col("_k"))).drop("_len", "_i", "_k")

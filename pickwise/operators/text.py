@@ -12,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickwise.functions.strings import char_grams, normalize_for_grams
+from pickwise.functions.strings import normalize_for_grams, with_gram_rows
 
 LIST_KEY = ["catalog_id", "entity"]
 
 
 def fit_idf(catalog: DataFrame, min_n: int = 2, max_n: int = 5) -> DataFrame:
     """(catalog_id, entity, gram, idf) for every gram occurring in a list."""
-    docs = catalog.select(*LIST_KEY, F.array_distinct(char_grams(normalize_for_grams(F.col("name")), min_n, max_n))
-                          .alias("_grams"))
+    docs = catalog.select(*LIST_KEY, "pos", normalize_for_grams(F.col("name")).alias("_text"))
     sizes = docs.groupBy(*LIST_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    df = docs.select(*LIST_KEY, F.explode("_grams").alias("gram")).groupBy(*LIST_KEY, "gram").agg(
-        F.count(F.lit(1)).alias("_df"))
+    # A document counts once per gram however often the gram occurs in it.
+    per_doc = with_gram_rows(docs, "_text", min_n, max_n).select(*LIST_KEY, "pos", "gram").distinct()
+    df = per_doc.groupBy(*LIST_KEY, "gram").agg(F.count(F.lit(1)).alias("_df"))
     return df.join(sizes, LIST_KEY).select(
         *LIST_KEY, "gram", (F.log((1 + F.col("_n")) / (1 + F.col("_df"))) + 1).alias("idf")
     )
@@ -32,8 +32,8 @@ def fit_idf(catalog: DataFrame, min_n: int = 2, max_n: int = 5) -> DataFrame:
 def _unit_vectors(texts: DataFrame, key: list[str], text_col: str, idf: DataFrame,
                   min_n: int, max_n: int) -> DataFrame:
     """Unit TF-IDF vectors of distinct texts; grams outside the vocabulary are dropped."""
-    grams = texts.select(*key, F.explode(char_grams(normalize_for_grams(F.col(text_col)), min_n, max_n))
-                         .alias("gram"))
+    normalized = texts.select(*key, normalize_for_grams(F.col(text_col)).alias("_text"))
+    grams = with_gram_rows(normalized, "_text", min_n, max_n).select(*key, "gram")
     tf = grams.groupBy(*key, "gram").agg(F.count(F.lit(1)).alias("_tf"))
     weighted = tf.join(idf, LIST_KEY + ["gram"]).select(*key, "gram", (F.col("_tf") * F.col("idf")).alias("_w"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(*key)))

@@ -54,7 +54,10 @@ def with_decoded_items(responses: DataFrame) -> DataFrame:
     ``reason`` is the first failed check: status, empty_body, bad_payload,
     bad_inner_body, not_array or empty_array; null when items were decoded.
     """
-    outer_body = responses.withColumn(
+    # Decoding is CPU-bound per row (gunzip, JSON parsing), so spread the
+    # responses over every core before it, whatever the input file layout.
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    outer_body = responses.repartition(cores, "response_id").withColumn(
         "_body", F.try_variant_get(F.try_parse_json("body"), "$.Body", "variant"))
     body = F.col("_body")
     present = body.isNotNull() & (F.schema_of_variant(body) != "VOID")
