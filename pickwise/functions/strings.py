@@ -42,27 +42,11 @@ def normalize_for_grams(col: Column) -> Column:
     return collapse_ws_runs(F.lower(col))
 
 
-def char_grams(col: Column, min_n: int = 2, max_n: int = 5) -> Column:
-    """Array of every substring of ``min_n``..``max_n`` code points of ``col``.
-
-    Grams cross word boundaries and overlapping grams repeat, so the array
-    holds raw term counts. Text shorter than ``min_n`` yields an empty array.
-    """
-    n = F.length(col)
-    per_len = F.transform(
-        F.sequence(F.lit(min_n), F.least(F.lit(max_n), n)),
-        lambda k: F.transform(
-            F.sequence(F.lit(1), n - k + 1), lambda i: col.substr(i, k)
-        ),
-    )
-    return F.when(n >= min_n, F.flatten(per_len)).otherwise(F.array().cast("array<string>"))
-
-
 def with_gram_rows(df, text_col: str, min_n: int = 2, max_n: int = 5, out: str = "gram"):
     """One row per character n-gram occurrence of ``text_col`` (``min_n``..``max_n`` code points).
 
-    Two generators (start position, then length) and a substring replace the
-    nested array lambdas of ``char_grams``, so the work stays in generated code.
+    Two generators (start position, then length) and a substring keep the
+    work in generated code; nested array lambdas would be interpreted per gram.
     Overlapping and repeated grams give one row each; short text gives none.
     """
     n = F.length(F.col(text_col))
