@@ -127,12 +127,15 @@ def replay_days(spark: SparkSession, base: str, root: str, max_days: int | None
         days = days.filter(F.col("_day") > F.lit(done).cast("date"))
     pending = [r[0] for r in days.orderBy("_day").collect()]  # one row per day, not per save
     issued = hist.max_of(inputs.export_rows(spark, base), "behaviour_id")
+    saves = saves.checkpoint(eager=True)
+    version = table.latest_version()
     for i, day in enumerate(pending):
         if max_days is not None and i >= max_days:
             break
         batch = hist.flatten_submissions(saves.filter(F.col("_day") == F.lit(day)).drop("_day"))
-        table.write(hist.merge_history(table.read(), batch, id_floor=issued), note=day.isoformat())
-    return table.read()
+        version = table.write(hist.merge_history(table.read(version), batch, id_floor=issued),
+                              note=day.isoformat(), version=version + 1)
+    return table.read(version)
 
 
 def history_footprint(spark: SparkSession, base: str) -> DataFrame:
