@@ -87,3 +87,19 @@ def test_reference_sql(spark, data_dir, name):
     got = sorted(tuple(r) for r in JOBS[name](spark, base).collect())
     assert len(got) == len(expected)
     assert [r[:2] + r[3:] for r in got] == [r[:2] + r[3:] for r in expected] if name == "save_rejects" else got == expected
+
+
+def test_daily_replay_resumes_and_equals_rebuild(spark, base, tmp_path):
+    # Three days of the stored saves, copied into a folder of their own.
+    sub = str(tmp_path / "tables")
+    saves = spark.read.parquet(os.path.join(base, "form_saves.parquet"))
+    saves.filter((F.col("saved_at") >= "2026-03-01") & (F.col("saved_at") < "2026-03-04")).write.parquet(
+        sub + "/form_saves.parquet")
+    spark.read.parquet(os.path.join(base, "behaviour_export.parquet")).write.parquet(sub + "/behaviour_export.parquet")
+    root = str(tmp_path / "replay")
+    history_jobs.replay_days(spark, sub, root, max_days=1)
+    resumed = history_jobs.replay_days(spark, sub, root)
+    again = history_jobs.replay_days(spark, sub, root)
+    expected = _rows(history_jobs.rebuild_history(spark, sub), SCALAR)
+    assert _rows(resumed, SCALAR) == expected
+    assert _rows(again, SCALAR) == expected
