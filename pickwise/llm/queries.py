@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickwise.llm import personal_data, quality, token_files, toxicity
 from pickwise.llm.bpe import round_trip
 from pickwise.llm.common import read_corpus
+from pickwise.llm.contamination import benchmark_leaks
 from pickwise.llm.labels import fold, training_sample
 from pickwise.llm.near_duplicates import near_duplicates
-from pickwise.llm import quality, token_files, toxicity
+from pickwise.llm.similar_vectors import similar_vectors
 from pickwise.session import new_run_dir
 
 
@@ -54,3 +56,23 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     scored = quality.with_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the pattern matches and all spans."""
+    found = personal_data.find_personal_data(read_corpus(spark, base, "documents").select("doc_id", "text"))
+    own = F.filter("spans", lambda span: span["kind"] < personal_data.TERM)
+    counts = [F.size(F.filter("spans", lambda span, k=k: span["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(own).cast("binary"), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that contain benchmark items, with the share of each item's shingles they hold."""
+    return benchmark_leaks(read_corpus(spark, base, "documents"), read_corpus(spark, base, "benchmark"))
+
+
+def similar_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Links and groups of all stored embeddings by a cosine of 0.9."""
+    return similar_vectors(read_corpus(spark, base, "embeddings"), 0.9)
