@@ -6,8 +6,9 @@ bits. Bands of registers find candidates; a Jaccard estimate, corrected for equa
 registers of different shingles, drops hopeless ones; the rest are compared in full.
 
 Documents with equal sets are one class, and only classes are compared. In a group of
-similar classes each is compared with two leaders first. Only classes that this leaves
-in other components than their group's leader are compared with the rest of the group.
+similar classes each is compared with two leaders first. Where this leaves a group in
+several components, blocks of it are searched for links between them by an index of
+shingles, so that no row is ever made for a pair without a link.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ MANTISSA_BITS = 10
 # 32 bands of 4 registers miss a pair of similarity 0.8 once in twenty million.
 BAND = 4
 
+# Members of a group that one task indexes; it gets two such blocks.
+BLOCK = 1024
+
 # Below this many shingles registers repeat each other, so the estimate is not asked.
 LEAST_ESTIMATED = 4 * BUCKETS
 
@@ -140,20 +144,62 @@ def _is_similar(percent: int) -> Column:
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b: class ids) that are similar enough."""
 
-    def side(table: DataFrame, end: str, *names: str) -> DataFrame:
-        return table.select(F.col("class_id").alias(end), *(F.col(x).alias(f"{y}_{end}") for x, y in zip(
-            names, ("n", "registers", "doc") if len(names) > 1 else names, strict=False)))
+    def side(end: str) -> DataFrame:
+        return classes.select(F.col("class_id").alias(end), F.col("n_shingles").alias(f"n_{end}"),
+                              F.col("registers").alias(f"registers_{end}"), F.col("doc_id").alias(f"doc_{end}"))
 
-    known = ("n_shingles", "registers", "doc_id")
-    joined = pairs.join(side(classes, "a", *known), "a").join(side(classes, "b", *known), "b")
+    joined = pairs.join(side("a"), "a").join(side("b"), "b")
     fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     likely = materialise(joined.filter(fits).filter(_maybe_similar(percent / 100)).select("a", "b", "doc_a", "doc_b"))
     wanted = likely.select(F.col("doc_a").alias("doc_id")).union(likely.select("doc_b"))
     sets = materialise(_full_sets(docs, wanted, width))
-    full = likely.select("a", "b").join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+    full = likely.select("a", "b")
+    for end in ("a", "b"):
+        full = full.join(sets.select(F.col("class_id").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
     return materialise(full.filter(_is_similar(percent)).select("a", "b"))
 
 
+def _links_between(table: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) that join different components among the members of a table; enough of them, not all."""
+    ids, component = table["class_id"].to_numpy(), table["component"].to_numpy()
+    sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["shingles"]]
+    names, component, members = np.unique(component, return_inverse=True, return_counts=True)
+    sizes, found = np.array([len(x) for x in sets]), []
+    if len(names) > 1:
+        shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(shingles, kind="stable")
+        shingles, owner = shingles[order], owner[order]
+        # Each link between two components has an end outside the largest one.
+        for k in np.flatnonzero(component != members.argmax()):
+            low, high = (np.searchsorted(shingles, sets[k], side) for side in ("left", "right"))
+            counts = high - low
+            places = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+            shared = np.bincount(owner[places], minlength=len(sets))
+            linked = np.flatnonzero((100 * shared >= percent * (sizes + sizes[k] - shared)) & (component != component[k]))
+            found += [(ids[k], ids[linked[x]]) for x in np.unique(component[linked], return_index=True)[1]]
+    return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
+
+
+def _missing_links(members: DataFrame, found: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
+                   percent: int) -> DataFrame:
+    """Links between components that share a group of ``members`` (band, leader, class_id)."""
+    part = members.join(found, members["class_id"] == found["node"], "left").select(
+        "band", "leader", "class_id", F.coalesce("component", "class_id").alias("component"))
+    mixed = part.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    mixed = part.join(mixed.filter("least <> most").select("band"), "band")
+    # Groups of one leader hold much the same members, so they are searched as one.
+    groups = materialise(mixed.select("leader", "class_id", "component").distinct())
+    blocks = groups.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.hash("class_id"), "blocks")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != own) | (F.col("blocks") == 1))
+    dealt = groups.join(blocks, "leader").select("leader", "class_id", "component", own.alias("own"), F.explode(others).alias("with"))
+    dealt = dealt.select("leader", "class_id", "component", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
+    wanted = groups.select("class_id").distinct().join(classes.select("class_id", "doc_id"), "class_id")
+    full = dealt.join(_full_sets(docs, wanted, width), "class_id")
+    return materialise(full.groupBy("leader", "i", "j").applyInArrow(
+        lambda table: _links_between(table, percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) that are linked by near-equal texts.
 
@@ -179,19 +225,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), classes, docs, width, percent)
 
     found = materialise(connected_components(links))
-    part = members.join(found, members["class_id"] == found["node"], "left").select(
-        "band", "leader", "class_id", F.coalesce("component", "class_id").alias("component"))
-    lead = part.filter("class_id = leader").select("band", F.col("component").alias("leading"))
-    mixed = part.join(lead, "band").select("band", "class_id", "component", "leading")
-    apart = mixed.filter("component <> leading")
-    rest = apart.select("band", F.col("class_id").alias("a"), F.col("component").alias("of_a")).join(
-        mixed.select("band", F.col("class_id").alias("b"), F.col("component").alias("of_b")), "band")
-    rest = rest.filter("of_a <> of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = materialise(rest.join(links, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        more = _confirmed(rest, classes, docs, width, percent)
-        if not more.isEmpty():
-            found = connected_components(links.union(more))
+    more = _missing_links(members, found, classes, docs, width, percent)
+    if not more.isEmpty():
+        found = connected_components(links.union(more))
 
     grouped = classes.select("class_id", F.col("doc_id").alias("least")).join(
         found.withColumnRenamed("node", "class_id"), "class_id")

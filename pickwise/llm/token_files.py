@@ -135,5 +135,6 @@ def token_file_digest(shards: DataFrame) -> DataFrame:
                     [pa.array([row[k] for row in rows], pa.int64()) for k in range(4)],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    shards = shards.select("part", "path", "width", "base").repartition("part")
+    # A task for each shard; a number that is given is not lowered by adaptive execution.
+    shards = shards.select("part", "path", "width", "base").repartition(max(1, shards.count()))
     return shards.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
