@@ -85,7 +85,7 @@ def _holds(rule: frozenset[Condition]) -> Column:
 def fit_rules(sample: DataFrame) -> RuleModel:
     """Learn from ``sample`` (text, label 0.0 or 1.0). With one label or none, the score is constant."""
     measured = statistics("text")
-    rows = materialise(sample.select("label", *(column.alias(name) for name, column in measured.items())).coalesce(4))
+    rows = materialise(sample.select("label", *(column.alias(name) for name, column in measured.items())).repartition(8))
     counts = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return RuleModel(float(20 * (1.0 in counts) - 10 * len(counts)), [])
