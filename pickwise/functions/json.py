@@ -15,6 +15,18 @@ from pickwise.functions.strings import int_from_text
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def parse_json(text: Column | str) -> Column:
+    """The JSON value that makes up the whole text, else null.
+
+    Spark's parser ignores what follows a value. Text after it breaks the parse inside
+    brackets or gives a second element, unless it closes the bracket itself; then the braces fail.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    alone = F.size(as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))) == 1
+    closed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone & closed, F.try_parse_json(text))
+
+
 def vtype(v: Column) -> Column:
     """Type name of a scalar variant: BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID..."""
     return F.schema_of_variant(v)

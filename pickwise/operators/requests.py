@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.functions.json import as_object, lenient_bigint
+from pickwise.functions.json import as_object, lenient_bigint, parse_json
 from pickwise.functions.strings import ustrip
 
 
@@ -15,7 +15,7 @@ def with_request_check(requests: DataFrame) -> DataFrame:
     A request needs a field, a text and a form state that parses as a JSON
     object (possibly empty).
     """
-    state = as_object(F.try_parse_json("form_state"))
+    state = as_object(parse_json("form_state"))
     reason = (
         F.when(F.col("entity_type").isNull(), "null_entity")
         .when(F.col("query").isNull(), "null_query")

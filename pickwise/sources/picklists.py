@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from pickwise.functions.json import as_array, as_object, is_string, v_get
+from pickwise.functions.json import as_array, as_object, is_string, parse_json, v_get
 from pickwise.functions.strings import ustrip
 
 
@@ -58,7 +58,7 @@ def with_decoded_items(responses: DataFrame) -> DataFrame:
     # responses over every core before it, whatever the input file layout.
     cores = responses.sparkSession.sparkContext.defaultParallelism
     outer_body = responses.repartition(cores, "response_id").withColumn(
-        "_body", F.try_variant_get(F.try_parse_json("body"), "$.Body", "variant"))
+        "_body", F.try_variant_get(parse_json("body"), "$.Body", "variant"))
     body = F.col("_body")
     present = body.isNotNull() & (F.schema_of_variant(body) != "VOID")
     staged = outer_body.withColumn("_present", present).withColumn(
@@ -71,10 +71,10 @@ def with_decoded_items(responses: DataFrame) -> DataFrame:
         .when(~F.col("_present") | (F.length(F.coalesce("_clean", F.lit(""))) == 0), "empty_body")
     ))
     staged = staged.withColumn("_payload", F.when(F.col("_early").isNull(), unpack_payload("_clean")))
-    staged = staged.withColumn("_envelope", F.try_parse_json("_payload"))
+    staged = staged.withColumn("_envelope", parse_json("_payload"))
     staged = staged.withColumn("_inner", F.try_variant_get("_envelope", "$.Body", "variant"))
     staged = staged.withColumn("_inner_text", F.when(is_string(F.col("_inner")), v_get(F.col("_inner"), "string")))
-    staged = staged.withColumn("_rows", as_array(F.try_parse_json("_inner_text")))
+    staged = staged.withColumn("_rows", as_array(parse_json("_inner_text")))
     reason = (
         F.when(F.col("_early").isNotNull(), F.col("_early"))
         .when(F.col("_payload").isNull() | F.col("_envelope").isNull(), "bad_payload")
