@@ -118,7 +118,7 @@ def decode(ids: Column | str, ranks_path: str) -> Column:
     @arrow_udf("binary")
     def data(column: pa.Array) -> pa.Array:
         bpe = load_ranks(ranks_path)
-        return pa.array([bpe.decode(row.values.to_pylist() if row.is_valid else []) for row in column], pa.binary())
+        return pa.array([bpe.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in column], pa.binary())
 
     return data(ids)
 
@@ -128,7 +128,7 @@ def ids_digest(ids: Column | str) -> Column:
 
     @arrow_udf("string")
     def digest(column: pa.Array) -> pa.Array:
-        lists = (row.values.to_pylist() if row.is_valid else [] for row in column)
+        lists = (row.values.to_numpy().tolist() if row.is_valid else [] for row in column)
         return pa.array([hashlib.sha256(",".join(map(str, row)).encode()).hexdigest() for row in lists])
 
     return digest(ids)
