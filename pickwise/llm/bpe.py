@@ -17,8 +17,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf
 
 from pickwise.llm.pretokens import UNIT, UnitMemory, by_pieces
@@ -36,17 +35,17 @@ class Bpe:
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of a short string: join the neighbours of the lowest rank, leftmost first, while any join."""
-        parts, none = [data[i:i + 1] for i in range(len(data))], len(self.ranks) + (1 << 32)
-        ranks = [self.ranks.get(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
+        find, none = self.ranks.get, len(self.ranks) + (1 << 32)
+        cuts = list(range(len(data) + 1))
+        ranks = [find(data[i:i + 2], none) for i in range(len(data) - 1)]
         while ranks and (low := min(ranks)) < none:
             at = ranks.index(low)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]
+            del cuts[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = self.ranks.get(parts[at - 1] + parts[at], none)
+                ranks[at - 1] = find(data[cuts[at - 1]:cuts[at + 1]], none)
             if at < len(ranks):
-                ranks[at] = self.ranks.get(parts[at] + parts[at + 1], none)
-        return [self.ranks[part] for part in parts]
+                ranks[at] = find(data[cuts[at]:cuts[at + 2]], none)
+        return [self.ranks[data[i:j]] for i, j in zip(cuts, cuts[1:], strict=False)]
 
     def _stable(self, left: Sequence[int], right: Sequence[int]) -> bool:
         """Whether the last token of ``left`` and the first of ``right`` stay as they are side by side."""
@@ -99,15 +98,19 @@ def _memory(path: str) -> UnitMemory:
     return by_pieces(lambda piece: np.array(bpe.encode_piece(piece), np.int32).tobytes(), b"".join)
 
 
+def encode_text(text: str | None, ranks_path: str) -> np.ndarray:
+    """The ids of a whole text, special tokens being ordinary text; null text has none."""
+    return np.frombuffer(b"".join(map(_memory(ranks_path).__getitem__, UNIT.findall(text or ""))), np.int32)
+
+
 def encode(text: Column | str, ranks_path: str) -> Column:
-    """The ids of a whole text as array<int>, special tokens being ordinary text; null text has none."""
+    """The ids of each text as array<int>."""
 
     @arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        find = _memory(ranks_path).__getitem__
-        rows = [b"".join(map(find, UNIT.findall(text.as_py() or ""))) for text in texts]
-        ends = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        rows = [encode_text(text.as_py(), ranks_path) for text in texts]
+        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
 
     return ids(text)
 
@@ -123,19 +126,23 @@ def decode(ids: Column | str, ranks_path: str) -> Column:
     return data(ids)
 
 
-def ids_digest(ids: Column | str) -> Column:
-    """SHA-256 of the decimal ids joined by commas, in lowercase hexadecimal."""
-
-    @arrow_udf("string")
-    def digest(column: pa.Array) -> pa.Array:
-        lists = (row.values.to_numpy().tolist() if row.is_valid else [] for row in column)
-        return pa.array([hashlib.sha256(",".join(map(str, row)).encode()).hexdigest() for row in lists])
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Encode and decode every text of ``docs``: doc_id, n_tokens, ids_sha256, decoded_sha256.
 
-    return digest(ids)
+    The digests are those of the decimal ids joined by commas and of the decoded bytes, in
+    lowercase hexadecimal. They are taken where the ids are made, so that no ids travel.
+    """
 
+    @arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pa.Array) -> pa.Array:
+        bpe, rows = load_ranks(ranks_path), []
+        for text in texts:
+            ids = encode_text(text.as_py(), ranks_path).tolist()
+            said = ",".join(map(str, ids)).encode()
+            rows.append((len(ids), hashlib.sha256(said).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
+        counts, said, decoded = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.StructArray.from_arrays(
+            [pa.array(counts, pa.int64()), pa.array(said, pa.string()), pa.array(decoded, pa.string())],
+            ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-def round_trip(docs, ranks_path: str):
-    """Encode and decode every text of ``docs``: doc_id, n_tokens, ids_sha256, decoded_sha256."""
-    ids = docs.select("doc_id", encode("text", ranks_path).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
-                      F.sha2(decode("ids", ranks_path), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", digests("text").alias("of")).select("doc_id", "of.*")
