@@ -100,10 +100,16 @@ def fit_rules(sample: DataFrame) -> RuleModel:
 
 
 def with_quality(docs: DataFrame, model: RuleModel, name: str = "score") -> DataFrame:
-    """``docs`` with the probability of good quality as column ``name`` (replaced if it is there)."""
+    """``docs`` with the probability of good quality as column ``name`` (replaced if it is there).
+
+    The statistics pass through a generator of one row. A filter on the score then stays above
+    them; pushed below, it would compute them anew for each rule that uses them.
+    """
     measured = {f"_stat_{key}": column for key, column in statistics("text").items()}
     logit = F.lit(model.intercept)
     for rule, weight in model.rules:
         holds = _holds(frozenset(x._replace(statistic=f"_stat_{x.statistic}") for x in rule))
         logit += F.when(holds, weight).otherwise(0.0)
-    return docs.withColumns(measured).withColumn(name, 1 / (1 + F.exp(-logit))).drop(*measured)
+    rows = docs.withColumn("_stats", F.struct(*(column.alias(key) for key, column in measured.items())))
+    rows = rows.select("*", F.inline(F.array("_stats"))).drop("_stats")
+    return rows.withColumn(name, 1 / (1 + F.exp(-logit))).drop(*measured)
