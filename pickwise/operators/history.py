@@ -10,11 +10,14 @@ window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.functions.json import v_get
 from pickwise.functions.strings import ustrip
+from pickwise.operators.logins import utc_day
 from pickwise.operators.order import with_global_rank
 from pickwise.schemas import HISTORY_COLUMNS, HISTORY_KEY, SNAPSHOT
 
@@ -236,6 +239,35 @@ def merge_history(history: DataFrame, batch_selections: DataFrame, id_floor: int
     return fold_history(history, batch_selections, max_of(history, "last_seq"), ids_from)
 
 
+def daily_changes(history: DataFrame, selections: DataFrame, id_floor: int = 0) -> DataFrame:
+    """The rows of ``history`` that each UTC day of ``selections`` changes, as that day leaves them.
+
+    One row per key and ``day`` with picks, equal to merging the days one after the other. All
+    days are folded at once: a day's count is the final one without the picks of later days.
+    """
+    offset = max_of(history, "last_seq")
+    final = fold_history(history, selections, offset, max(max_of(history, "behaviour_id"), id_floor))
+    daily = selections.groupBy(*HISTORY_KEY, utc_day(F.col("ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("_picks"),
+        F.max_by(F.struct("label", "snapshot", F.col("ts").alias("last_ts")), "seq").alias("_latest"),
+        (F.max("seq") + offset).alias("last_seq"),
+    )
+    # A key has at most one row per day here, so its window stays small however often it is picked.
+    later = Window.partitionBy(*HISTORY_KEY).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    daily = daily.withColumn("_later", F.coalesce(F.sum("_picks").over(later), F.lit(0)))
+    ends = final.select(*(F.col(k).alias(f"_{k}") for k in HISTORY_KEY), F.col("use_count").alias("_total"), "behaviour_id")
+    same_key = functools.reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in HISTORY_KEY))
+    return daily.join(ends, same_key).withColumn("use_count", F.col("_total") - F.col("_later")).select(
+        "*", "_latest.*").select(*HISTORY_COLUMNS, "day")
+
+
+def latest_rows(changes: DataFrame) -> DataFrame:
+    """The history that rows of several times add up to: the last one of each key."""
+    rest = [c for c in HISTORY_COLUMNS if c not in HISTORY_KEY]
+    last = changes.groupBy(*HISTORY_KEY).agg(F.max_by(F.struct(*rest), "last_seq").alias("_last"))
+    return last.select(*HISTORY_KEY, "_last.*").select(*HISTORY_COLUMNS)
+
+
 def number_history(history: DataFrame, start: int = 1) -> DataFrame:
     """Renumber ``behaviour_id`` gaplessly from ``start`` in order of the current ids."""
     ranked = with_global_rank(history.withColumnRenamed("behaviour_id", "_old_id"), ["_old_id"],

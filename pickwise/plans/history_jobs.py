@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pickwise.operators import history as hist
 from pickwise.operators.catalog import load_catalogs
@@ -13,7 +14,7 @@ from pickwise.operators.logins import utc_day
 from pickwise.plans import inputs
 from pickwise.plans.inputs import DEFAULT_CUTOFF, ts_literal
 from pickwise.plans.store import VersionedTable
-from pickwise.schemas import HISTORY_COLUMNS, HISTORY_KEY
+from pickwise.schemas import HISTORY, HISTORY_COLUMNS, HISTORY_KEY
 from pickwise.session import new_run_dir
 from pickwise.sources.tables import read_table
 
@@ -106,36 +107,39 @@ def export_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replay_saves_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Apply valid saves one UTC day at a time, one published history version per day.
+    """Apply valid saves by UTC day, keeping the history as each day left it; the history after the last day."""
+    return replay_days(spark, base, new_run_dir(spark, "replay_saves_daily"))
 
-    The manifest records each completed day; a re-run resumes after the last
-    completed day and never applies a day twice.
-    """
-    root = new_run_dir(spark, "replay_saves_daily")
-    return replay_days(spark, base, root)
 
+def replay_days(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Apply the saves of all days after the last finished one below ``root``.
 
-def replay_days(spark: SparkSession, base: str, root: str, max_days: int | None = None) -> DataFrame:
-    """Resume the daily replay stored below ``root``; process at most ``max_days`` days."""
-    table = VersionedTable(spark, f"{root}/history")
-    if table.latest_version() is None:
-        table.write(hist.compact_history(inputs.export_rows(spark, base)), note="")
-    done = table.notes().filter(F.col("note") != "").agg(F.max("note")).first()[0]
-    saves = read_table(spark, base, "form_saves").withColumn("_day", utc_day(F.col("saved_at")))
-    days = saves.select("_day").distinct()
-    if done is not None:
-        days = days.filter(F.col("_day") > F.lit(done).cast("date"))
-    pending = [r[0] for r in days.orderBy("_day").collect()]  # one row per day, not per save
-    issued = hist.max_of(inputs.export_rows(spark, base), "behaviour_id")
-    saves = saves.checkpoint(eager=True)
-    version = table.latest_version()
-    for i, day in enumerate(pending):
-        if max_days is not None and i >= max_days:
-            break
-        batch = hist.flatten_submissions(saves.filter(F.col("_day") == F.lit(day)).drop("_day"))
-        version = table.write(hist.merge_history(table.read(version), batch, id_floor=issued),
-                              note=day.isoformat(), version=version + 1)
-    return table.read(version)
+    Every day's changed rows are worked out in one pass and published together with the last
+    day's date. A run that stops before that leaves nothing behind that counts, and the next
+    one starts after the last finished day, so no day is applied twice.
+    """
+    start, days = VersionedTable(spark, f"{root}/start"), VersionedTable(spark, f"{root}/days")
+    export = inputs.export_rows(spark, base)
+    if start.latest_version() is None:
+        start.write(hist.compact_history(export))
+    saves, day = read_table(spark, base, "form_saves"), utc_day(F.col("saved_at"))
+    finished = days.notes()
+    if finished is not None:
+        saves = saves.filter(day > F.lit(finished.agg(F.max("note")).first()[0]).cast("date"))
+    last = saves.agg(F.max(day)).first()[0]
+    if last is not None:
+        changes = hist.daily_changes(replayed_history(spark, root), hist.flatten_submissions(saves),
+                                     hist.max_of(export, "behaviour_id"))
+        days.write(changes.repartitionByRange("day", *HISTORY_KEY), note=last.isoformat(), parts=["day"])
+    return replayed_history(spark, root)
+
+
+def replayed_history(spark: SparkSession, root: str, until: date | None = None) -> DataFrame:
+    """The history that a daily replay below ``root`` left after the day ``until``, or after its last day."""
+    changes = VersionedTable(spark, f"{root}/days").read_all(T.StructType([*HISTORY.fields, T.StructField("day", T.DateType())]))
+    if until is not None:
+        changes = changes.filter(F.col("day") <= F.lit(until))
+    return hist.latest_rows(VersionedTable(spark, f"{root}/start").read().unionByName(changes.drop("day")))
 
 
 def history_footprint(spark: SparkSession, base: str) -> DataFrame:

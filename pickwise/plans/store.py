@@ -8,11 +8,18 @@ previous state, and the current version is never written over.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+# What reading a folder says that is absent, or holds no complete file yet.
+_NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class VersionedTable:
     """A table whose every write creates and then publishes a new version."""
 
@@ -23,7 +30,9 @@ class VersionedTable:
     def _manifest(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/_manifest")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in _NOTHING_THERE:
+                raise
             return None
 
     def latest_version(self) -> int | None:
@@ -35,8 +44,8 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:06d}"
 
-    def write(self, df: DataFrame, note: str = "", version: int | None = None) -> int:
-        """Write ``df`` as a new version and publish it; returns the version number."""
+    def write(self, df: DataFrame, note: str = "", version: int | None = None, parts: Sequence[str] = ()) -> int:
+        """Write ``df``, in folders by ``parts``, as a new version and publish it; returns the version number."""
         current = self.latest_version()
         if version is None:
             version = 1 if current is None else current + 1
@@ -44,7 +53,7 @@ class VersionedTable:
             raise ValueError(f"version {version} of {self.root} is already published")
         # The target is above every published version, so replacing a leftover
         # of an interrupted write never touches readable data.
-        df.write.mode("overwrite").parquet(self.path(version))
+        df.write.mode("overwrite").partitionBy(*parts).parquet(self.path(version))
         entry = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(note).alias("note"),
                                            F.current_timestamp().alias("published_at"))
         entry.write.mode("overwrite").parquet(f"{self.root}/_manifest/entry={version:06d}")
@@ -59,3 +68,12 @@ class VersionedTable:
         if version is None:
             return None
         return self.spark.read.parquet(self.path(version))
+
+    def read_all(self, schema: T.StructType) -> DataFrame:
+        """The rows of all published versions together, for tables whose versions are additions."""
+        manifest = self._manifest()
+        versions = [] if manifest is None else [row["version"] for row in manifest.select("version").collect()]
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        found = self.spark.read.schema(schema).option("basePath", self.root).parquet(*map(self.path, sorted(versions)))
+        return found.select(*schema.names)

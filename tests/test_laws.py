@@ -1,7 +1,7 @@
 """Laws between jobs: merged batches, streams and batch jobs agree."""
 
 import os
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import duckdb
 import pytest
@@ -90,16 +90,28 @@ def test_reference_sql(spark, data_dir, name):
 
 
 def test_daily_replay_resumes_and_equals_rebuild(spark, base, tmp_path):
-    # Three days of the stored saves, copied into a folder of their own.
-    sub = str(tmp_path / "tables")
+    # Three days of the stored saves in a folder of their own; at first only two of them are there.
+    sub, root = str(tmp_path / "tables"), str(tmp_path / "replay")
     saves = spark.read.parquet(os.path.join(base, "form_saves.parquet"))
-    saves.filter((F.col("saved_at") >= "2026-03-01") & (F.col("saved_at") < "2026-03-04")).write.parquet(
-        sub + "/form_saves.parquet")
+    two_days = (F.col("saved_at") >= "2026-03-01") & (F.col("saved_at") < "2026-03-03")
+    third_day = (F.col("saved_at") >= "2026-03-03") & (F.col("saved_at") < "2026-03-04")
+    saves.filter(two_days).write.parquet(sub + "/form_saves.parquet")
     spark.read.parquet(os.path.join(base, "behaviour_export.parquet")).write.parquet(sub + "/behaviour_export.parquet")
-    root = str(tmp_path / "replay")
-    history_jobs.replay_days(spark, sub, root, max_days=1)
-    resumed = history_jobs.replay_days(spark, sub, root)
-    again = history_jobs.replay_days(spark, sub, root)
+    first = _rows(history_jobs.replay_days(spark, sub, root), SCALAR)
+    assert first == _rows(history_jobs.rebuild_history(spark, sub), SCALAR)
+
+    # A run that stopped while it wrote the third day leaves unpublished files.
+    spark.range(5).write.parquet(root + "/days/v=000002")
+    saves.filter(third_day).write.mode("append").parquet(sub + "/form_saves.parquet")
     expected = _rows(history_jobs.rebuild_history(spark, sub), SCALAR)
-    assert _rows(resumed, SCALAR) == expected
-    assert _rows(again, SCALAR) == expected
+    assert _rows(history_jobs.replay_days(spark, sub, root), SCALAR) == expected != first
+    assert _rows(history_jobs.replay_days(spark, sub, root), SCALAR) == expected
+
+    # Each day's state can still be read.
+    assert _rows(history_jobs.replayed_history(spark, root, date(2026, 3, 2)), SCALAR) == first
+    day_one = history_jobs.history_as_of(spark, sub, datetime(2026, 3, 2, tzinfo=timezone.utc))
+    assert _rows(history_jobs.replayed_history(spark, root, date(2026, 3, 1)), SCALAR) == _rows(day_one, SCALAR)
+
+
+def test_daily_replay_of_all_days_equals_rebuild(spark, base):
+    assert _rows(history_jobs.replay_saves_daily(spark, base), SCALAR) == _rows(history_jobs.rebuild_history(spark, base), SCALAR)
