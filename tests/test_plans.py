@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from pickwise.operators.skew import salted_join
 from pickwise.plans import history_jobs, inputs, suggest_jobs
 
 
@@ -19,3 +22,14 @@ def test_autocomplete_plan(spark, data_dir, capsys):
 def test_history_as_of_pushes_time_filter(spark, data_dir, capsys):
     plan = _plan(inputs.saves(spark, os.path.join(data_dir, "sf0.001"), before=history_jobs.DEFAULT_CUTOFF), capsys)
     assert "PushedFilters: [IsNotNull(saved_at), LessThan(saved_at," in plan
+
+
+def test_hot_key_is_spread_and_joins_as_before(spark):
+    # One key has nine tenths of the left rows; another has many right rows; some keys meet nothing.
+    key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 70).alias("key")
+    left = spark.range(4000).select(F.col("id").alias("request"), key)
+    right = spark.range(900).select(F.when(F.col("id") < 500, 20).otherwise(F.col("id") % 40).alias("key"), F.col("id").alias("item"))
+    joined = salted_join(left, right, ["key"], "request", min_hot_rows=1).select("key", "request", "item")
+    plain = left.join(right, "key").select("key", "request", "item")
+    assert joined.count() == plain.count() > 0
+    assert joined.exceptAll(plain).isEmpty()
