@@ -77,3 +77,44 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema)
         found = self.spark.read.schema(schema).option("basePath", self.root).parquet(*map(self.path, sorted(versions)))
         return found.select(*schema.names)
+
+
+class StreamTables:
+    """Tables of one stream below ``root``, published together once per micro-batch.
+
+    A batch first writes its part of every table and then one commit record. Readers see
+    committed batches only, so a stop between any two writes leaves the last committed state,
+    and the batch replayed after it replaces its own unpublished parts.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._commits = VersionedTable(spark, f"{self.root}/commits")
+
+    def last_batch(self) -> int | None:
+        """The id of the latest committed batch."""
+        version = self._commits.latest_version()
+        return None if version is None else version - 1
+
+    def is_committed(self, batch_id: int) -> bool:
+        last = self.last_batch()
+        return last is not None and batch_id <= last
+
+    def commit(self, batch_id: int, **tables: DataFrame) -> None:
+        """Write this batch's part of each table and publish all of them at once."""
+        for name, rows in tables.items():
+            rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
+        self._commits.write(self.spark.range(1), version=batch_id + 1)
+
+    def latest(self, name: str) -> DataFrame | None:
+        """A table that each batch writes anew: its state after the latest committed batch."""
+        last = self.last_batch()
+        return None if last is None else self.spark.read.parquet(f"{self.root}/{name}/batch={last}")
+
+    def appended(self, name: str) -> DataFrame | None:
+        """A table that each batch adds to: the rows of all committed batches."""
+        last = self.last_batch()
+        if last is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/{name}").filter(F.col("batch") <= last).drop("batch")

@@ -4,9 +4,12 @@ Event streams keep their own event-time watermark: before each micro-batch
 the watermark is the largest event time of earlier batches minus the allowed
 delay. Events at or behind it are dropped as late; results are emitted once
 the watermark has passed them, and events still waiting are kept in a pending
-table. When the input is exhausted the pending rows are flushed, as if the
-watermark had passed every event. Every batch writes its own version, so a
-batch replayed after a restart recomputes the same output and state.
+table. The result of a run adds what the pending events give if no more input
+comes; this leaves the stored state alone, so a later run goes on with the
+events that are still waiting.
+
+The folder ``root`` holds all state of a stream. A run with the same folder
+goes on where the last one ended or was stopped.
 """
 
 from __future__ import annotations
@@ -14,132 +17,100 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pickwise import schemas
 from pickwise.operators import forms as fm
 from pickwise.operators import logins as lg
 from pickwise.operators.forms import EMIT_COLUMNS
-from pickwise.plans.store import VersionedTable
-from pickwise.schemas import FORM_FIELDS, SNAPSHOT
+from pickwise.plans.store import StreamTables
 from pickwise.session import new_run_dir
 from pickwise.sources.tables import stream_source_path, stream_table
-from pickwise.streaming.runner import run_available, write_batch_partition
+from pickwise.streaming.runner import run_available
 
 _US = 1_000_000
-_MAX_US = 2**62
+_BEFORE_ALL_US = -(2**62)
 
 
 class WatermarkedEvents:
-    """Pending events, emitted output and the watermark of one event stream below ``root``."""
+    """Pending events, emitted output and the watermark of one event stream below ``root``.
+
+    A subclass names the event kinds it needs and says what a watermark lets out.
+    """
+
+    kinds: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, root: str, delay_s: float):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.tables = StreamTables(spark, root)
         self.delay_us = int(delay_s * _US)
-        self.pending = VersionedTable(spark, f"{self.root}/pending")
-        self.clock = VersionedTable(spark, f"{self.root}/clock")
-        self.out_path = f"{self.root}/output"
-
-    def watermark_us(self, version: int | None = None) -> int:
-        clock = self.clock.read(version)
-        if clock is None:
-            return -_MAX_US
-        return clock.first()["max_ts_us"] - self.delay_us
-
-    def take(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int] | None:
-        """Pending plus on-time new events (one row per event_id), and the watermark; None if applied."""
-        version = batch_id + 1
-        if (self.clock.latest_version() or 0) >= version:
-            return None
-        wm = self.watermark_us()
-        fresh = fm.distinct_events(batch).withColumn("ts", F.col("ts").cast("timestamp"))
-        fresh = fresh.filter(F.unix_micros("ts") > F.lit(wm)).checkpoint(eager=True)
-        previous = self.pending.read()
-        events = fresh if previous is None else previous.unionByName(fresh).dropDuplicates(["event_id"])
-        top = fresh.agg(F.max(F.unix_micros("ts"))).first()[0]
-        prior = self.clock.read()
-        prior_top = prior.first()["max_ts_us"] if prior is not None else None
-        new_top = max(v for v in (top, prior_top, -_MAX_US) if v is not None)
-        self._next_clock = new_top
-        return events.checkpoint(eager=True), wm
-
-    def commit(self, batch_id: int, emitted: DataFrame, still_pending: DataFrame) -> None:
-        version = batch_id + 1
-        write_batch_partition(emitted, self.out_path, batch_id)
-        self.pending.write(still_pending, version=version)
-        self.clock.write(self.spark.range(1).select(F.lit(self._next_clock).cast("long").alias("max_ts_us")),
-                         version=version)
-
-    def output(self) -> DataFrame:
-        return self.spark.read.parquet(self.out_path).drop("batch")
-
-
-# Progressive snapshots ------------------------------------------------------
+
+    def advance(self, events: DataFrame, watermark_us: int) -> dict[str, DataFrame]:
+        """Tables ``output`` and ``pending``, and any others, once the watermark stands there."""
+        raise NotImplementedError
+
+    def drain(self, pending: DataFrame) -> DataFrame:
+        """What the pending events give if no more events come."""
+        raise NotImplementedError
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.tables.is_committed(batch_id):
+            return
+        clock, pending = self.tables.latest("clock"), self.tables.latest("pending")
+        top = _BEFORE_ALL_US if clock is None else clock.first()["max_ts_us"]
+        watermark = top if clock is None else top - self.delay_us
+        # The clock follows every event of the batch, also of kinds that this stream leaves out.
+        newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+        events = batch.filter(F.col("kind").isin(*self.kinds) & (F.unix_micros("ts") > watermark))
+        events = fm.distinct_events(events if pending is None else pending.unionByName(events)).checkpoint(eager=True)
+        clock = self.spark.range(1).select(F.lit(max(top, newest or top)).cast("long").alias("max_ts_us"))
+        self.tables.commit(batch_id, clock=clock, **self.advance(events, watermark))
+
+    def result(self) -> DataFrame | None:
+        """Everything emitted so far and what is still pending, as if the input had ended."""
+        emitted = self.tables.appended("output")
+        return None if emitted is None else emitted.unionByName(self.drain(self.tables.latest("pending")))
+
+    def run(self, source: str, max_files: int | None = 1) -> DataFrame | None:
+        """Read all new events of ``source``, a folder or glob, and return the result."""
+        stream = stream_table(self.spark, source, "field_events", max_files)
+        run_available(stream.writeStream.foreachBatch(self.apply_batch), f"{self.tables.root}/checkpoint")
+        return self.result()
+
 
 class ProgressiveState(WatermarkedEvents):
     """Replays picks per tab once the watermark has passed them; keeps each tab's form state."""
 
-    def __init__(self, spark: SparkSession, root: str, delay_s: float):
-        super().__init__(spark, root, delay_s)
-        self.tabs = VersionedTable(spark, f"{self.root}/tabs")
+    kinds = ("pick", "reset")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        taken = self.take(batch.filter(F.col("kind").isin("pick", "reset")), batch_id)
-        if taken is not None:
-            self._advance(taken[0], taken[1], batch_id)
-
-    def _advance(self, events: DataFrame, wm: int, batch_id: int) -> None:
-        ready = events.filter(F.unix_micros("ts") <= F.lit(wm))
-        waiting = events.filter(F.unix_micros("ts") > F.lit(wm))
-        tabs = self.tabs.read()
-        seeds = None
+    def _replay(self, events: DataFrame) -> DataFrame:
+        """The events with their form state, which starts from the stored state of their tab."""
+        tabs, events = self.tables.latest("tabs"), events.withColumn("_seed", F.lit(False))
         if tabs is not None:
-            # One seed row per tab and filled field, ordered before every event of the tab.
-            seeds = tabs.select("tab_id", "user_id", F.explode("fields").alias("field", "item_id")).filter(
-                F.col("item_id").isNotNull()).select(
-                F.lit(None).cast("long").alias("event_id"), "tab_id", "user_id",
-                F.lit(-62135596800).cast("timestamp").alias("ts"), "field", F.lit("pick").alias("kind"),
-                F.lit(None).cast("string").alias("text"), "item_id", F.lit(True).alias("_seed"))
-        rows = ready.withColumn("_seed", F.lit(False))
-        if seeds is not None:
-            rows = seeds.join(ready.select("tab_id").distinct(), "tab_id", "left_semi").unionByName(rows)
-        by_tab = Window.partitionBy("tab_id").orderBy("ts", "event_id")
-        rows = rows.withColumn("_epoch", F.sum(F.when(F.col("kind") == "reset", 1).otherwise(0)).over(
-            by_tab.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        is_pick = (F.col("kind") == "pick") & F.col("field").isNotNull() & F.col("item_id").isNotNull()
-        running = Window.partitionBy("tab_id", "_epoch").orderBy("ts", "event_id").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        state = [F.last(F.when(is_pick & (F.col("field") == f), F.col("item_id")), ignorenulls=True)
-                 .over(running).alias(f) for f in FORM_FIELDS]
-        snap = F.map_from_arrays(F.array(*[F.lit(f) for f in FORM_FIELDS]),
-                                 F.array(*[F.col(f) for f in FORM_FIELDS])).cast(SNAPSHOT)
-        replayed = rows.select("*", *state).withColumn("snapshot", snap).checkpoint(eager=True)
-        emitted = replayed.filter(is_pick & ~F.col("_seed")).select(
-            "event_id", "tab_id", "user_id", F.lit(1).cast("long").alias("form_id"), "ts",
-            F.col("field").alias("entity"), "item_id", F.col("text").alias("label"), "snapshot")
-        last = replayed.groupBy("tab_id").agg(
-            F.max_by(F.struct("user_id", "snapshot"), F.struct("ts", F.coalesce("event_id", F.lit(-1)))).alias("_l"))
-        touched = last.select("tab_id", F.col("_l.user_id").alias("user_id"), F.col("_l.snapshot").alias("fields"))
-        new_tabs = touched if tabs is None else tabs.join(touched.select("tab_id"), "tab_id", "left_anti").unionByName(
-            touched)
-        self.tabs.write(new_tabs, version=batch_id + 1)
-        self.commit(batch_id, emitted, waiting)
-
-    def flush(self) -> None:
-        """End of input: replay every pending event."""
-        version = self.clock.latest_version() or 0
-        events = self.pending.read()
-        if events is not None:
-            self._next_clock = _MAX_US
-            self._advance(events, _MAX_US, version)
+            # One pick per tab and filled field, ordered before every event of the tab.
+            seeds = tabs.join(events.select("tab_id").distinct(), "tab_id", "left_semi").select(
+                "tab_id", "user_id", F.explode("fields").alias("field", "item_id")).filter("item_id is not null")
+            events = events.unionByName(seeds.select(
+                "*", F.lit("pick").alias("kind"), F.timestamp_seconds(F.lit(-62135596800)).alias("ts"),
+                F.lit(True).alias("_seed")), allowMissingColumns=True)
+        return fm.with_form_state(events)
+
+    def advance(self, events: DataFrame, watermark_us: int) -> dict[str, DataFrame]:
+        passed = F.unix_micros("ts") <= watermark_us
+        replayed = self._replay(events.filter(passed)).checkpoint(eager=True)
+        tabs = replayed.filter("not _seed").groupBy("tab_id").agg(
+            F.max_by(F.struct("user_id", F.col("snapshot").alias("fields")), F.struct("ts", "event_id")).alias("_last")
+        ).select("tab_id", "_last.*")
+        before = self.tables.latest("tabs")
+        if before is not None:
+            tabs = before.join(tabs.select("tab_id"), "tab_id", "left_anti").unionByName(tabs)
+        return {"output": fm.selections_of(replayed.filter("not _seed")), "pending": events.filter(~passed), "tabs": tabs}
+
+    def drain(self, pending: DataFrame) -> DataFrame:
+        return fm.selections_of(self._replay(pending).filter("not _seed"))
 
 
 def progressive_stream(spark: SparkSession, source: str, root: str, delay_s: float = 3600.0,
-                       max_files: int | None = 1) -> DataFrame:
-    state = ProgressiveState(spark, root, delay_s)
-    stream = stream_table(spark, source, "field_events", max_files)
-    run_available(stream.writeStream.foreachBatch(state.apply_batch), f"{root}/checkpoint")
-    state.flush()
-    return state.output()
+                       max_files: int | None = 1) -> DataFrame | None:
+    """Selections with their form state from the events of ``source``; None before any event."""
+    return ProgressiveState(spark, root, delay_s).run(source, max_files)
 
 
 def stream_progressive_snapshots(spark: SparkSession, base: str) -> DataFrame:
@@ -148,53 +119,36 @@ def stream_progressive_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return progressive_stream(spark, stream_source_path(base, "field_events"), root)
 
 
-# Debounced keystrokes -------------------------------------------------------
-
 class DebounceState(WatermarkedEvents):
     """Emits the last input of each burst once the watermark passes it plus the gap."""
 
+    kinds = ("input", "click", "focus")
+
     def __init__(self, spark: SparkSession, root: str, delay_s: float, gap_ms: int):
         super().__init__(spark, root, delay_s)
-        self.gap_us = gap_ms * 1000
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        taken = self.take(batch.filter(F.col("kind").isin("input", "click", "focus")), batch_id)
-        if taken is not None:
-            self._advance(taken[0], taken[1], batch_id)
-
-    def _advance(self, events: DataFrame, wm: int, batch_id: int) -> None:
-        ts = F.unix_micros("ts")
-        inputs = events.filter(F.col("kind") == "input")
-        nxt = F.lead(ts).over(Window.partitionBy("tab_id", "field").orderBy("ts", "event_id"))
-        inputs = inputs.withColumn("_next", nxt)
-        burst_end = F.col("_next").isNull() | (F.col("_next") - ts > self.gap_us)
+        self.gap_ms = gap_ms
+
+    def advance(self, events: DataFrame, watermark_us: int) -> dict[str, DataFrame]:
+        ts, gap_us = F.unix_micros("ts"), self.gap_ms * 1000
+        in_order = Window.partitionBy("tab_id", "field").orderBy("ts", "event_id")
+        onwards = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        following = F.lead(ts).over(in_order)
+        inputs = events.filter("kind = 'input'").withColumn("_ends", following.isNull() | (following - ts > gap_us))
         # A burst is final once the watermark passes its last input plus the gap.
-        final = burst_end & (ts + F.lit(self.gap_us) < F.lit(wm))
-        closing = Window.partitionBy("tab_id", "field").orderBy("ts", "event_id").rowsBetween(
-            Window.currentRow, Window.unboundedFollowing)
-        inputs = inputs.withColumn("_done", F.first(F.when(burst_end, final), ignorenulls=True).over(closing))
-        inputs = inputs.checkpoint(eager=True)
-        others = events.filter(F.col("kind") != "input")
-        emitted = inputs.filter(burst_end & F.col("_done")).select(*EMIT_COLUMNS).unionByName(
-            others.filter(ts <= F.lit(wm)).select(*EMIT_COLUMNS))
-        waiting = inputs.filter(~F.col("_done")).drop("_next", "_done").unionByName(others.filter(ts > F.lit(wm)))
-        self.commit(batch_id, emitted, waiting)
-
-    def flush(self) -> None:
-        version = self.clock.latest_version() or 0
-        events = self.pending.read()
-        if events is not None:
-            self._next_clock = _MAX_US
-            self._advance(events, _MAX_US, version)
+        closed = F.first(F.when(F.col("_ends"), ts + gap_us < watermark_us), ignorenulls=True).over(onwards)
+        others = events.filter("kind <> 'input'").withColumns({"_ends": F.lit(True), "_closed": ts <= watermark_us})
+        events = inputs.withColumn("_closed", closed).unionByName(others).checkpoint(eager=True)
+        return {"output": events.filter("_ends and _closed").select(*EMIT_COLUMNS),
+                "pending": events.filter("not _closed").drop("_ends", "_closed")}
+
+    def drain(self, pending: DataFrame) -> DataFrame:
+        return fm.debounce_keystrokes(pending, self.gap_ms)
 
 
 def debounce_stream(spark: SparkSession, source: str, root: str, delay_s: float = 10.0, gap_ms: int = 200,
-                    max_files: int | None = 1) -> DataFrame:
-    state = DebounceState(spark, root, delay_s, gap_ms)
-    stream = stream_table(spark, source, "field_events", max_files)
-    run_available(stream.writeStream.foreachBatch(state.apply_batch), f"{root}/checkpoint")
-    state.flush()
-    return state.output()
+                    max_files: int | None = 1) -> DataFrame | None:
+    """Lookups from the keystrokes, clicks and focus events of ``source``; None before any event."""
+    return DebounceState(spark, root, delay_s, gap_ms).run(source, max_files)
 
 
 def stream_debounce_keystrokes(spark: SparkSession, base: str) -> DataFrame:
@@ -203,48 +157,47 @@ def stream_debounce_keystrokes(spark: SparkSession, base: str) -> DataFrame:
     return debounce_stream(spark, stream_source_path(base, "field_events"), root)
 
 
-# User spaces ----------------------------------------------------------------
-
 class UserSpaceState:
     """Directory of valid spaces, upserted per space, plus an append-only reject output."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.spaces = VersionedTable(spark, f"{root}/spaces")
-        self.rejects_path = f"{root}/rejects"
+        self.tables = StreamTables(spark, root)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if (self.spaces.latest_version() or 0) >= version:
+        if self.tables.is_committed(batch_id):
             return
         resolved = lg.resolve_user_spaces(batch).checkpoint(eager=True)
-        write_batch_partition(resolved.filter(F.col("reject_reason").isNotNull())
-                              .select("login_id", "seen_at", "reject_reason"), self.rejects_path, batch_id)
-        valid = resolved.filter(F.col("reject_reason").isNull())
-        delta = valid.groupBy("space_key").agg(
+        rejects = resolved.filter("reject_reason is not null").select("login_id", "seen_at", "reject_reason")
+        spaces = resolved.filter("reject_reason is null").groupBy("space_key").agg(
             F.max_by(F.struct("user_id", "db_name", "base_url"), F.struct("seen_at", "login_id")).alias("latest"),
             F.max(F.struct("seen_at", "login_id")).alias("latest_at"),
             F.count(F.lit(1)).alias("logins"),
             F.min("seen_at").alias("first_seen"),
         )
-        previous = self.spaces.read()
-        merged = delta if previous is None else previous.unionByName(delta).groupBy("space_key").agg(
-            F.max_by("latest", "latest_at").alias("latest"),
-            F.max("latest_at").alias("latest_at"),
-            F.sum("logins").alias("logins"),
-            F.min("first_seen").alias("first_seen"),
-        )
-        self.spaces.write(merged, version=version)
+        previous = self.tables.latest("spaces")
+        if previous is not None:
+            spaces = previous.unionByName(spaces).groupBy("space_key").agg(
+                F.max_by("latest", "latest_at").alias("latest"),
+                F.max("latest_at").alias("latest_at"),
+                F.sum("logins").alias("logins"),
+                F.min("first_seen").alias("first_seen"),
+            )
+        self.tables.commit(batch_id, spaces=spaces, rejects=rejects)
 
     def directory(self) -> DataFrame:
-        return self.spaces.read().select("space_key", "latest.user_id", "latest.db_name", "latest.base_url",
-                                         "logins", "first_seen")
+        return self.tables.latest("spaces").select("space_key", "latest.user_id", "latest.db_name", "latest.base_url",
+                                                   "logins", "first_seen")
+
+
+def run_user_space_stream(spark: SparkSession, source: str, root: str, max_files: int = 1) -> UserSpaceState:
+    """Read all new login headers of ``source``, a folder or glob, into the directory below ``root``."""
+    state = UserSpaceState(spark, root)
+    stream = stream_table(spark, source, "logins", max_files)
+    run_available(stream.writeStream.foreachBatch(state.apply_batch), f"{root}/checkpoint")
+    return state
 
 
 def stream_user_spaces(spark: SparkSession, base: str) -> DataFrame:
     """Keep the directory of valid user spaces current from the login stream."""
     root = new_run_dir(spark, "stream_user_spaces")
-    state = UserSpaceState(spark, root)
-    stream = stream_table(spark, stream_source_path(base, "logins"), "logins", 1)
-    run_available(stream.writeStream.foreachBatch(state.apply_batch), f"{root}/checkpoint")
-    return state.directory()
+    return run_user_space_stream(spark, stream_source_path(base, "logins"), root).directory()

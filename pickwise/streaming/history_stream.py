@@ -6,77 +6,53 @@ position) order. The stream therefore keeps order-free state that merges
 commutatively, upserted per micro-batch:
 
 * ``saves``: every distinct save_id seen, with its time, size and validity
-  (so repeated deliveries across batches are recognised), one folder per batch;
+  (so repeated deliveries across batches are recognised), appended per batch;
 * ``keys``: per history key, the pick count, the latest pick (by its natural
   order key) with its state, and the first pick's order key.
 
-Ranks are derived when the history is materialised. Each batch writes its own
-folder or version, so a batch replayed after a failure rewrites only its own
-output and never counts a pick twice.
+Ranks are derived when the history is materialised. All tables of a batch are
+published by one commit record, so a batch replayed after a failure replaces
+its own unpublished parts and never counts a pick twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pickwise.functions.strings import ustrip
 from pickwise.operators import history as hist
 from pickwise.operators.order import with_global_rank
 from pickwise.plans import inputs
-from pickwise.plans.store import VersionedTable
+from pickwise.plans.store import StreamTables, VersionedTable
 from pickwise.schemas import HISTORY_COLUMNS, HISTORY_KEY
 from pickwise.session import new_run_dir
 from pickwise.sources.tables import stream_source_path, stream_table
-from pickwise.streaming.runner import run_available, write_batch_partition
+from pickwise.streaming.runner import run_available
 
 def _order():
     return F.struct("saved_at", "save_id", "pos")
 
 
-def _read_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).filter(F.col("batch") < before)
-    except AnalysisException:
-        return None
-
-
 class HistoryStreamState:
     """Order-free streaming state of the history below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, footprint: bool = False, export: DataFrame | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = VersionedTable(spark, f"{self.root}/keys")
-        self.footprint = VersionedTable(spark, f"{self.root}/footprint") if footprint else None
+        self.tables = StreamTables(spark, root)
+        self.footprint = footprint
         self.export = export
 
-    @property
-    def saves_path(self) -> str:
-        return f"{self.root}/saves"
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if (self.keys.latest_version() or 0) >= version:
-            return  # already applied before a restart
+        if self.tables.is_committed(batch_id):
+            return
         distinct = hist.distinct_saves(batch)
-        seen = _read_batches(self.spark, self.saves_path, batch_id)
+        seen = self.tables.appended("saves")
         if seen is not None:
             distinct = distinct.join(seen.select("save_id"), "save_id", "left_anti")
         checked = hist.with_save_check(distinct).checkpoint(eager=True)
-        write_batch_partition(
-            checked.select("save_id", "saved_at", "user_id",
-                           F.coalesce(F.size("records"), F.lit(0)).alias("n_records"),
-                           F.col("reason").isNull().alias("valid")),
-            self.saves_path, batch_id)
-        write_batch_partition(
-            checked.filter(F.col("reason").isNotNull()).select("save_id", "user_id", "saved_at", "reason", "bad_pos"),
-            self.quarantine_path, batch_id)
+        saves = checked.select("save_id", "saved_at", "user_id", F.coalesce(F.size("records"), F.lit(0)).alias("n_records"),
+                               F.col("reason").isNull().alias("valid"))
+        rejects = checked.filter(F.col("reason").isNotNull()).select("save_id", "user_id", "saved_at", "reason", "bad_pos")
         picks = checked.filter(F.col("reason").isNull()).select(
             "save_id", "saved_at", "user_id", F.coalesce("form_id", F.lit(1).cast("long")).alias("form_id"),
             F.posexplode("records").alias("pos", "_r"),
@@ -91,40 +67,39 @@ class HistoryStreamState:
             F.max(_order()).alias("latest_order"),
             F.min(_order()).alias("first_order"),
         )
-        previous = self.keys.read()
+        previous = self.tables.latest("keys")
         merged = delta if previous is None else previous.unionByName(delta).groupBy(*HISTORY_KEY).agg(
             F.sum("picks").alias("picks"),
             F.max_by("latest", "latest_order").alias("latest"),
             F.max("latest_order").alias("latest_order"),
             F.min("first_order").alias("first_order"),
         )
-        self.keys.write(merged, note=str(batch_id), version=version)
-        if self.footprint is not None:
-            self._upsert_footprint(picks.select("user_id").distinct(), version)
+        tables = {"keys": merged.checkpoint(eager=True), "saves": saves, "quarantine": rejects}
+        if self.footprint:
+            tables["footprint"] = self._footprint_after(tables["keys"], picks.select("user_id").distinct())
+        self.tables.commit(batch_id, **tables)
 
-    def _upsert_footprint(self, users: DataFrame, version: int) -> None:
-        keys = self.keys.read(version).join(users, "user_id", "left_semi")
+    def _footprint_after(self, keys: DataFrame, users: DataFrame) -> DataFrame:
+        """The footprint of all users, worked out anew for ``users``."""
         exported = self.export.join(users, "user_id", "left_semi")
         both = exported.select(*HISTORY_KEY, F.col("use_count").alias("_e")).join(
-            keys.select(*HISTORY_KEY, F.col("picks").alias("_p")), HISTORY_KEY, "full")
+            keys.join(users, "user_id", "left_semi").select(*HISTORY_KEY, F.col("picks").alias("_p")), HISTORY_KEY, "full")
         fresh = both.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("n_rows"),
             (F.coalesce(F.sum("_e"), F.lit(0)) + F.coalesce(F.sum("_p"), F.lit(0))).alias("n_picks"))
-        previous = self.footprint.read()
+        previous = self.tables.latest("footprint")
         if previous is None:
-            base = hist.history_footprint(self.export)
-            previous = base
-        upserted = previous.join(users, "user_id", "left_anti").unionByName(fresh)
-        self.footprint.write(upserted, version=version)
+            previous = hist.history_footprint(self.export)
+        return previous.join(users, "user_id", "left_anti").unionByName(fresh)
 
     def materialize(self, export_rows: DataFrame) -> DataFrame:
         """The history: the compacted export combined with the streamed keys, with ranks derived."""
         top = hist.max_of(export_rows, "behaviour_id")
         base = hist.compact_history(export_rows)
-        keys = self.keys.read()
+        keys = self.tables.latest("keys")
         if keys is None:
             return base
-        saves = self.spark.read.parquet(self.saves_path).filter("valid").select("save_id", "saved_at", "n_records")
+        saves = self.tables.appended("saves").filter("valid").select("save_id", "saved_at", "n_records")
         seqs = with_global_rank(
             saves, ["saved_at", "save_id"], name="seq",
             after_sort=lambda d: d.filter(F.col("n_records") > 0).select(
@@ -176,7 +151,7 @@ def stream_history_footprint(spark: SparkSession, base: str) -> DataFrame:
     root = new_run_dir(spark, "stream_history_footprint")
     export = hist.compact_history(inputs.export_rows(spark, base))
     state = run_history_stream(spark, stream_source_path(base, "form_saves"), root, footprint=True, export=export)
-    result = state.footprint.read()
+    result = state.tables.latest("footprint")
     return result if result is not None else hist.history_footprint(export)
 
 
