@@ -97,8 +97,10 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     anywhere = materialise(anywhere.join(maybe_broadcast(terms, likely.count()), "term"))
     total = anywhere.groupBy("term").agg(F.count(F.lit(1)).alias("total"))
     doubt = F.log2(F.greatest(F.col("total") / F.col("both"), F.lit(1.0)))
-    told = likely.join(total, "term").groupBy("term").agg(F.min(doubt).alias("doubt")).filter(F.col("doubt") <= MOST_DOUBT)
-    return anywhere.join(told, "term").groupBy("doc_id").agg(
+    told = materialise(
+        likely.join(total, "term").groupBy("term").agg(F.min(doubt).alias("doubt")).filter(F.col("doubt") <= MOST_DOUBT))
+    # A frequent term may be in a third of all documents: where the terms fit, they go to the documents.
+    return anywhere.join(maybe_broadcast(told, told.count()), "term").groupBy("doc_id").agg(
         F.sort_array(F.collect_set("term")).alias("terms"),
         F.collect_set(F.when(F.col("doubt") == 0, F.col("term"))).alias("sure"))
 
