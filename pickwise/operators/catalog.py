@@ -120,7 +120,8 @@ def sync_catalog(catalog: DataFrame, loaded: DataFrame, incoming: DataFrame,
 def catalog_quality_report(responses: DataFrame, entities: dict[str, str] | None = None) -> DataFrame:
     """Per catalog and field of first loads: elements, kept, dropped, repeated ids and names, blanks."""
     entities = entities or SOURCE_TO_ENTITY
-    decoded = decode_picklists(first_load_responses(responses))
+    # Both counts below read the elements; the payloads are decoded once.
+    decoded = decode_picklists(first_load_responses(responses)).checkpoint(eager=True)
     elements = (
         decoded.withColumn("entity", _entity_of(F.col("source"), entities))
         .filter(F.col("entity").isNotNull())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pickwise.operators.catalog import load_catalogs
 from pickwise.operators.history import flatten_submissions, import_behaviour_export, rebuild_history
 from pickwise.operators.requests import valid_requests, with_context
+from pickwise.sources.picklists import spread_over_cores
 from pickwise.sources.tables import read_table
 
 # Default split between training history and held-out saves.
@@ -49,7 +50,7 @@ def catalog(spark: SparkSession, base: str) -> DataFrame:
     Decoding runs the payload UDF; the catalog feeds candidates, the IDF fit
     and the name vectors, so it is checkpointed rather than decoded per use.
     """
-    return load_catalogs(read_table(spark, base, "picklist_responses")).checkpoint(eager=True)
+    return load_catalogs(spread_over_cores(read_table(spark, base, "picklist_responses"))).checkpoint(eager=True)
 
 
 def autocomplete_requests(spark: SparkSession, base: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Jobs that persist tables (catalogs, history versions, stream checkpoints)
 write below the folder the cluster names in ``spark.checkpoint.dir``. The
-setting is read from the session; where it is unset, a folder below the SQL
-warehouse is used and registered as the checkpoint folder, so that lineage
-cuts and job outputs land in shared storage rather than on one machine.
+setting is read from the session. Only a session on one machine may leave it
+unset: it then gets a folder below its SQL warehouse. On a cluster that folder
+might lie on one machine, so a missing setting is an error there.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         current = warehouse.rstrip("/") + "/_pickwise_checkpoints"
     if not sc.getCheckpointDir():

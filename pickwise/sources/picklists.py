@@ -48,16 +48,24 @@ def _strip_quotes(col: Column) -> Column:
     return ustrip(F.btrim(ustrip(col), F.lit('"')))
 
 
+def spread_over_cores(responses: DataFrame) -> DataFrame:
+    """A scan of responses in at least as many partitions as there are cores.
+
+    Decoding costs processor time, so a few coarse files would leave cores idle. Their
+    rows are dealt anew; a scan that is split far enough already is left as it is, so large
+    inputs are decoded where they are read.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    return responses if responses.rdd.getNumPartitions() >= cores else responses.repartition(cores, "response_id")
+
+
 def with_decoded_items(responses: DataFrame) -> DataFrame:
     """Add ``items`` (array<variant>, null when the response yields nothing) and ``reason``.
 
     ``reason`` is the first failed check: status, empty_body, bad_payload,
     bad_inner_body, not_array or empty_array; null when items were decoded.
     """
-    # Decoding is CPU-bound per row (gunzip, JSON parsing), so spread the
-    # responses over every core before it, whatever the input file layout.
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    outer_body = responses.repartition(cores, "response_id").withColumn(
+    outer_body = responses.withColumn(
         "_body", F.try_variant_get(parse_json("body"), "$.Body", "variant"))
     body = F.col("_body")
     present = body.isNotNull() & (F.schema_of_variant(body) != "VOID")
@@ -118,3 +126,14 @@ def picklist_failures(responses: DataFrame) -> DataFrame:
     return with_decoded_items(responses).filter(F.col("reason").isNotNull()).select(
         "response_id", "space_key", "source", "load_id", "reason"
     )
+
+
+def decode_or_quarantine(responses: DataFrame) -> DataFrame:
+    """Elements of the responses as JSON text, and one row with a ``reason`` for each response without any.
+
+    Both come from one pass over the payloads; ``quarantined`` (0 or 1) tells them apart.
+    """
+    rows = with_decoded_items(responses).select(
+        "response_id", "space_key", "source", "reason", F.posexplode_outer("items").alias("pos", "item"))
+    return rows.select("response_id", "space_key", "source", F.col("pos").cast("int").alias("pos"),
+                       F.to_json("item").alias("item"), "reason", F.col("reason").isNotNull().cast("int").alias("quarantined"))

@@ -15,6 +15,7 @@ from pickwise.operators import catalog as cat
 from pickwise.plans.store import StreamTables
 from pickwise.schemas import CATALOG_COLUMNS
 from pickwise.session import new_run_dir
+from pickwise.sources.picklists import spread_over_cores
 from pickwise.sources.tables import stream_source_path, stream_table
 from pickwise.streaming.runner import run_available
 
@@ -26,7 +27,7 @@ class CatalogStreamState:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.tables.is_committed(batch_id):
             return
-        batch = batch.checkpoint(eager=True)
+        batch = spread_over_cores(batch.checkpoint(eager=True))
         per_load = batch.groupBy("space_key", "load_id").agg(F.min("fetched_at").alias("t0"))
         previous = self.tables.latest("loaded_spaces")
         candidates = per_load if previous is None else previous.unionByName(per_load)
