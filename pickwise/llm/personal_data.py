@@ -31,7 +31,8 @@ SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
 NEAR = 60
 
 # A term discloses a value if at most this many bits of doubt remain, in at least so
-# many documents and with preceding words of at least this entropy in bits.
+# many documents and between neighbouring words of at least this variety: the bits that
+# number its different surroundings.
 MOST_DOUBT, LEAST_DOCUMENTS, LEAST_VARIETY = 1.0, 3, 1.5
 
 TERM = len(KINDS)
@@ -85,9 +86,9 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     near = near.select("doc_id", "value", "words", F.posexplode("words").alias("at", "term")).filter(F.length("term") > 2)
     beside = F.concat_ws(" ", F.get("words", F.col("at") - 1), F.get("words", F.col("at") + 1))
     near = near.select("doc_id", "value", "term", beside.alias("beside"))
-    kinds = near.groupBy("value", "term", "beside").agg(F.count(F.lit(1)).alias("n"))
-    varied = kinds.groupBy("value", "term").agg(
-        (F.log2(F.sum("n")) - F.sum(F.col("n") * F.log2("n")) / F.sum("n")).alias("variety")).filter(
+    # Each surrounding counts once, however many copies it has.
+    kinds = near.select("value", "term", "beside").distinct()
+    varied = kinds.groupBy("value", "term").agg(F.log2(F.count(F.lit(1))).alias("variety")).filter(
         F.col("variety") >= LEAST_VARIETY)
     together = near.select("doc_id", "value", "term").distinct().groupBy("value", "term").agg(F.count(F.lit(1)).alias("both"))
     likely = materialise(together.filter(F.col("both") >= LEAST_DOCUMENTS).join(varied, ["value", "term"]))

@@ -156,6 +156,14 @@ def test_personal_data_and_what_discloses_it(spark):
     assert all("zebulon" not in clean[k] and "secret" not in clean[k] for k in range(4, 12))
 
 
+def test_copies_do_not_hide_a_disclosing_term(spark):
+    # Made-up name and address.
+    texts = [f"{prose(k, 6)} zebulon {prose(k + 50, 2)} z@secret.org {prose(k + 90, 6)}" for k in range(8)]
+    texts += [f"{prose(200, 6)} zebulon {prose(201, 2)} z@secret.org {prose(202, 6)}"] * 100
+    found = personal_data.find_personal_data(documents(spark, texts)).collect()
+    assert all("zebulon" in [span["value"] for span in row["spans"]] for row in found)
+
+
 @pytest.mark.parametrize("kind", ["toxicity", "quality"])
 def test_classifiers_on_held_out_rows(spark, kind):
     rows = []
