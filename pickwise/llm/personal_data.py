@@ -77,29 +77,28 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id, text and spans; counts are over all its documents.
     """
-    near = docs.filter(F.size("spans") > 0).select("doc_id", "text", F.explode("spans").alias("span"))
-    # The words at the far ends may be cut.
-    before = F.slice(_words(F.expr(f"substring(text, greatest(span.start - {NEAR}, 0) + 1, least(span.start, {NEAR}))")), 2, NEAR)
-    after = _words(F.expr(f"substring(text, span.end + 1, {NEAR})"))
-    words = F.concat(before, F.slice(after, 1, F.size(after) - 1))
-    near = near.select("doc_id", "span.value", words.alias("words"))
+    # With a space at both ends, whole words at the edges of a text end like all others.
+    near = docs.filter(F.size("spans") > 0).select("doc_id", F.concat(F.lit(" "), "text", F.lit(" ")).alias("text"), "spans")
+    near = near.select("doc_id", "text", F.explode("spans").alias("span"))
+    # One character more than is near tells whether the outermost word is cut; what is left of a cut word is dropped.
+    before = _words(F.expr(f"substring(text, greatest(span.start - {NEAR}, 0) + 1, least(span.start, {NEAR}) + 1)"))
+    after = _words(F.expr(f"substring(text, span.end + 2, {NEAR} + 1)"))
+    words = F.concat(F.slice(before, 2, NEAR + 1), F.slice(after, 1, F.size(after) - 1))
+    near = near.select("doc_id", "span.value", F.array_remove(words, "").alias("words"))
     near = near.select("doc_id", "value", "words", F.posexplode("words").alias("at", "term")).filter(F.length("term") > 2)
-    beside = F.concat_ws(" ", F.get("words", F.col("at") - 1), F.get("words", F.col("at") + 1))
-    near = near.select("doc_id", "value", "term", beside.alias("beside"))
+    beside = F.struct(F.get("words", F.col("at") - 1), F.get("words", F.col("at") + 1))
+    near = near.select("value", "term", beside.alias("beside"), F.struct("doc_id").alias("doc"))
     # Each surrounding counts once, however many copies it has.
-    kinds = near.select("value", "term", "beside").distinct()
-    varied = kinds.groupBy("value", "term").agg(F.log2(F.count(F.lit(1))).alias("variety")).filter(
-        F.col("variety") >= LEAST_VARIETY)
-    together = near.select("doc_id", "value", "term").distinct().groupBy("value", "term").agg(F.count(F.lit(1)).alias("both"))
-    likely = materialise(together.filter(F.col("both") >= LEAST_DOCUMENTS).join(varied, ["value", "term"]))
+    likely = materialise(near.groupBy("value", "term").agg(
+        F.log2(F.count_distinct("beside")).alias("variety"), F.count_distinct("doc").alias("both")).filter(
+        (F.col("variety") >= LEAST_VARIETY) & (F.col("both") >= LEAST_DOCUMENTS)))
 
-    terms = likely.select("term").distinct()
+    # Totals come first: common words stand near values too, and would pair with most documents only to be ruled out.
     anywhere = docs.select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
-    anywhere = materialise(anywhere.join(maybe_broadcast(terms, likely.count()), "term"))
     total = anywhere.groupBy("term").agg(F.count(F.lit(1)).alias("total"))
     doubt = F.log2(F.greatest(F.col("total") / F.col("both"), F.lit(1.0)))
-    told = materialise(
-        likely.join(total, "term").groupBy("term").agg(F.min(doubt).alias("doubt")).filter(F.col("doubt") <= MOST_DOUBT))
+    told = total.join(maybe_broadcast(likely, likely.count()), "term").groupBy("term").agg(F.min(doubt).alias("doubt"))
+    told = materialise(told.filter(F.col("doubt") <= MOST_DOUBT))
     # A frequent term may be in a third of all documents: where the terms fit, they go to the documents.
     return anywhere.join(maybe_broadcast(told, told.count()), "term").groupBy("doc_id").agg(
         F.sort_array(F.collect_set("term")).alias("terms"),

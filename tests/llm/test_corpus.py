@@ -164,6 +164,14 @@ def test_copies_do_not_hide_a_disclosing_term(spark):
     assert all("zebulon" in [span["value"] for span in row["spans"]] for row in found)
 
 
+@pytest.mark.parametrize("form", ["Zebulon: z@secret.org {}", "{} z@secret.org Zebulon"])
+def test_terms_at_the_edge_of_a_text_disclose(spark, form):
+    # Made-up name and address.
+    texts = [form.format(prose(k, 3)) for k in range(8)]
+    found = personal_data.find_personal_data(documents(spark, texts)).collect()
+    assert all("Zebulon" in [span["value"] for span in row["spans"]] for row in found)
+
+
 @pytest.mark.parametrize("kind", ["toxicity", "quality"])
 def test_classifiers_on_held_out_rows(spark, kind):
     rows = []
