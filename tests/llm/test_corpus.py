@@ -76,6 +76,22 @@ def test_token_trees_follow_edits():
             assert (tree.text, tree.tokens) == (text, len(token_files.encode_text(text, path, 2)) // 2)
 
 
+def test_stored_segments_spare_encoding_the_text_again(spark, monkeypatch):
+    path, texts = tokenizer("byte_bpe_50k.json"), [prose(1, 3000), "", None, prose(2, 5)]
+    edits = F.expr("array(struct(40 as start, 45 as end, repeat(' more words', 300) as text))")
+    first = documents(spark, texts).select("doc_id", token_trees.recount("text", edits, path).alias("was"))
+    again = token_trees.recount("was.text", edits, path, "was.segments")
+    for row in first.select("was", again.alias("now")).collect():
+        was, now = row["was"], row["now"]
+        assert now["before"] == was["after"] == len(token_files.encode_text(was["text"], path, 2)) // 2
+        assert now["after"] == len(token_files.encode_text(now["text"], path, 2)) // 2
+        encoded, encode = [], token_files.encode_text
+        monkeypatch.setattr(token_trees, "encode_text", lambda text, *a: encoded.append(len(text)) or encode(text, *a))
+        tree = token_trees.TokenTree(was["text"], path, np.array(was["segments"]))
+        tree.replace(40, 45, "x")
+        assert tree.tokens == len(encode(tree.text, path, 2)) // 2 and sum(encoded) == tree.encoded_chars < 1200
+
+
 def components(sets, linked):
     """The smallest place that each place reaches by links."""
     root = list(range(len(sets)))
