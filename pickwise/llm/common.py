@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickwise.session import checkpoint_root
@@ -29,3 +29,15 @@ def materialise(df: DataFrame) -> DataFrame:
 def maybe_broadcast(df: DataFrame, rows: int, most: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if its counted ``rows`` allow one; else as it is, to be shuffled."""
     return F.broadcast(df) if rows <= most else df
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the numbers from 0 as column ``name``, in any order; no row moves to another task."""
+    rows = materialise(df.withColumn("_row", F.monotonically_increasing_id()))
+    part, within = F.shiftright("_row", 33), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    # One row for each task.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(sizes), part == F.col("_part")).withColumn(name, F.col("_before") + within).drop(
+        "_row", "_part", "_before")

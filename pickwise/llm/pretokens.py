@@ -44,13 +44,14 @@ class UnitMemory(dict):
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-def by_pieces(encode_piece: Callable[[str], object], join: Callable[[list], object]) -> UnitMemory:
-    """A memory of units whose pieces are encoded by ``encode_piece``, remembered too, and joined."""
+def by_pieces(encode_piece: Callable[[str], object], join: Callable[[list], object],
+              pattern: regex.Pattern = PIECE) -> UnitMemory:
+    """A memory of units whose pieces (by ``pattern``) are encoded by ``encode_piece``, remembered too, and joined."""
 
     def encode(unit: str) -> object:
         if unit[1:].isalpha() and (unit[0] == " " or unit[0].isalpha()):
             return encode_piece(unit)
-        pieces = PIECE.findall(unit)
+        pieces = pattern.findall(unit)
         return encode_piece(unit) if len(pieces) == 1 else join([memory[piece] for piece in pieces])
 
     memory = UnitMemory(encode)

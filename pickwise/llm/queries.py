@@ -13,7 +13,9 @@ from pickwise.llm.common import read_corpus
 from pickwise.llm.contamination import benchmark_leaks
 from pickwise.llm.labels import fold, training_sample
 from pickwise.llm.near_duplicates import near_duplicates
+from pickwise.llm.packing import pack
 from pickwise.llm.similar_vectors import similar_vectors
+from pickwise.llm.whitening import whiten
 from pickwise.session import new_run_dir
 
 
@@ -76,3 +78,13 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Links and groups of all stored embeddings by a cosine of 0.9."""
     return similar_vectors(read_corpus(spark, base, "embeddings"), 0.9)
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, a row for each piece."""
+    return pack(read_corpus(spark, base, "documents"), _tokenizer("word_bpe_49k.json"), end_id=0, most=2048)
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The first 32 whitened components of all stored embeddings."""
+    return whiten(read_corpus(spark, base, "embeddings"), 32)
