@@ -22,8 +22,11 @@ from pyspark.sql.functions import arrow_udf
 
 from pickwise.llm.pretokens import UNIT, UnitMemory, by_pieces
 
-# Shorter strings are merged directly.
-LEAF_BYTES = 24
+# Shorter strings are merged directly; the tree's own steps would cost more than they save there.
+LEAF_BYTES = 8
+
+# Neighbouring tokens whose common encoding a worker remembers: the same ones meet all the time.
+REMEMBERED_PAIRS = 100_000
 
 
 class Bpe:
@@ -32,6 +35,7 @@ class Bpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = dict(zip(ranks.values(), ranks.keys(), strict=True))
+        self.pairs: dict[tuple[int, int], list[int]] = {}
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of a short string: join the neighbours of the lowest rank, leftmost first, while any join."""
@@ -47,23 +51,30 @@ class Bpe:
                 ranks[at] = find(data[cuts[at]:cuts[at + 2]], none)
         return [self.ranks[data[i:j]] for i, j in zip(cuts, cuts[1:], strict=False)]
 
+    def _pair(self, left: int, right: int) -> list[int]:
+        """The encoding of two tokens side by side."""
+        ids = self.pairs.get((left, right))
+        if ids is None:
+            ids = self.merge(self.tokens[left] + self.tokens[right])
+            if len(self.pairs) < REMEMBERED_PAIRS:
+                self.pairs[left, right] = ids
+        return ids
+
     def _stable(self, left: Sequence[int], right: Sequence[int]) -> bool:
         """Whether the last token of ``left`` and the first of ``right`` stay as they are side by side."""
-        if not left or not right:
-            return True
-        return self.merge(self.tokens[left[-1]] + self.tokens[right[0]]) == [left[-1], right[0]]
+        return not left or not right or self._pair(left[-1], right[0]) == [left[-1], right[0]]
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """The encoding of two strings' concatenation, from their encodings."""
-        if self._stable(left, right):
+        window, size = self._pair(left[-1], right[0]), 1
+        if window == [left[-1], right[0]]:
             return left + right
-        size = 1
         while True:
             head, tail = left[:-size], right[size:]
-            window = self.merge(self.decode(left[-size:] + right[:size]))
             if self._stable(head, window) and self._stable(window, tail):
                 return head + window + tail
             size *= 2
+            window = self.merge(self.decode(left[-size:] + right[:size]))
 
     def encode_bytes(self, data: bytes) -> list[int]:
         """Ids of a string by halving it; equal to merging it as a whole."""
@@ -104,7 +115,7 @@ def encode_text(text: str | None, ranks_path: str) -> np.ndarray:
 
 
 def encode(text: Column | str, ranks_path: str) -> Column:
-    """The ids of each text as array<int>."""
+    """The ids of each text as array<int>; null and empty texts have none."""
 
     @arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
@@ -131,6 +142,7 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     The digests are those of the decimal ids joined by commas and of the decoded bytes, in
     lowercase hexadecimal. They are taken where the ids are made, so that no ids travel.
+    Null texts are empty, and every row gives one, whether its doc_id is null, repeated or neither.
     """
 
     @arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")

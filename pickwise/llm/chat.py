@@ -33,10 +33,20 @@ def text_part(text: str) -> Column:
     return F.array(F.struct(F.lit("text"), text, F.lit(None), F.lit(0))).cast(PARTS)
 
 
-def _visited(part: Column) -> Column:
-    """The text of one part: its own, or a placeholder of its type. Other types are read as text."""
-    return F.when(part["type"].isin(*ATTACHED), F.concat(F.lit("<|"), part["type"], F.lit("|>"))).otherwise(
-        escape(part["text"]))
+def _visited(parts: Column) -> Column:
+    """The parts of a turn as one text, attachments being placeholders. Other types are read as text.
+
+    Neighbouring texts are escaped as one: parts that are harmless alone could form a control string together.
+    """
+    def visit(state: Column, part: Column) -> Column:
+        attached = part["type"].isin(*ATTACHED)
+        placeholder = F.concat(escape(state["text"]), F.lit("<|"), part["type"], F.lit("|>"))
+        return F.struct(
+            F.when(attached, F.concat(state["out"], F.array(placeholder))).otherwise(state["out"]).alias("out"),
+            F.when(attached, "").otherwise(F.concat(state["text"], F.coalesce(part["text"], F.lit("")))).alias("text"))
+
+    start = F.struct(F.array().cast("array<string>").alias("out"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, visit, lambda state: F.concat(F.array_join(state["out"], ""), escape(state["text"])))
 
 
 def format_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
@@ -50,7 +60,7 @@ def format_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     """
     parts = F.coalesce("parts", F.array().cast(PARTS))
     said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts")).select(
-        "conv_id", "turn", "role", F.array_join(F.transform("parts", _visited), "").alias("content"),
+        "conv_id", "turn", "role", _visited(F.col("parts")).alias("content"),
         F.filter("parts", lambda part: part["type"].isin(*ATTACHED)).alias("attached"))
     said = said.withColumn("head", F.concat(F.lit(ROLE), escape(F.col("role")), F.lit(CONTENT)))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "content", "attached")

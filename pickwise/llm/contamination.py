@@ -33,24 +33,31 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     """Pairs of documents (doc_id, text) and items (item_id, text) that they contain.
 
     A document contains an item if it has at least ``percent``/100 of the item's distinct
-    ``width``-word shingles, wherever they stand. Returns doc_id, item_id, n_shared,
-    n_shingles (of the item), containment; equal rows once. Items of fewer words, null and
-    empty texts contain nothing and are contained in nothing. Other columns are ignored.
+    ``width``-word shingles, wherever they stand. An item of fewer words is one shingle, and
+    must stand in the document as a whole. Returns doc_id, item_id, n_shared, n_shingles (of
+    the item), containment; equal rows once. Null and wordless texts contain nothing and are
+    contained in nothing. Other columns are ignored.
     """
     parts = items.select("item_id", F.explode(F.array_distinct(shingles("text", width))).alias("shingle"),
                          F.xxhash64("text").alias("item_text"))
-    parts = parts.filter(F.size("shingle") == width)
+    parts = parts.filter(F.array_join("shingle", "") != "")
     by_item = Window.partitionBy("item_id", "item_text")
     parts = materialise(parts.distinct().withColumn("hash", F.xxhash64("shingle")).withColumns({
         "n_shingles": F.count(F.lit(1)).over(by_item), "place": F.row_number().over(by_item.orderBy("hash", "shingle"))}))
     largest = F.pow(F.lit(2), F.ceil(F.log2("n_shingles")))
     sketches = parts.filter(F.col("place") <= largest - F.ceil(largest * percent / 100) + 1).select("hash").distinct()
 
-    seen = docs.select("doc_id", F.explode(shingles("text", width, F.xxhash64)).alias("hash"))
+    # Runs are as long as the items' shingles: at most ``width`` lengths, and mostly one.
+    widths = sorted(row[0] for row in parts.select(F.size("shingle")).distinct().collect())
+
+    def runs(of: Callable[[Column], Column] = lambda shingle: shingle) -> Column:
+        return F.explode(F.concat(*(shingles("text", k, of) for k in widths or [width])))
+
+    seen = docs.select("doc_id", runs(F.xxhash64).alias("hash"))
     hits = materialise(seen.join(maybe_broadcast(sketches, parts.count()), "hash", "left_semi").select("doc_id").distinct())
     hits = maybe_broadcast(hits.withColumnRenamed("doc_id", "hit"), hits.count())
     texts = docs.select("doc_id", "text").join(hits, F.col("doc_id").eqNullSafe(F.col("hit")), "left_semi")
-    held = texts.select("doc_id", F.xxhash64("text").alias("doc_text"), F.explode(shingles("text", width)).alias("shingle"))
+    held = texts.select("doc_id", F.xxhash64("text").alias("doc_text"), runs().alias("shingle"))
     shared = held.join(maybe_broadcast(parts, parts.count()), "shingle").groupBy(
         "doc_id", "doc_text", "item_id", "item_text", "n_shingles").agg(F.countDistinct("shingle").alias("n_shared"))
     leaks = shared.filter(F.col("n_shared") * 100 >= F.col("n_shingles") * percent)

@@ -33,8 +33,8 @@ MANTISSA_BITS = 10
 # 32 bands of 4 registers miss a pair of similarity 0.8 once in twenty million.
 BAND = 4
 
-# Members of a group that one task indexes; it gets two such blocks.
-BLOCK = 1024
+# Members of a group that one task indexes, and the shingles that they may have; it gets two such blocks.
+BLOCK, BLOCK_SHINGLES = 1024, 3_000_000
 
 # Below this many shingles registers repeat each other, so the estimate is not asked.
 LEAST_ESTIMATED = 4 * BUCKETS
@@ -188,14 +188,15 @@ def _missing_links(members: DataFrame, found: DataFrame, classes: DataFrame, doc
     mixed = part.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     mixed = part.join(mixed.filter("least <> most").select("band"), "band")
     # Groups of one leader hold much the same members, so they are searched as one.
-    groups = materialise(mixed.select("leader", "class_id", "component").distinct())
-    blocks = groups.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    groups = materialise(mixed.select("leader", "class_id", "component").distinct().join(
+        classes.select("class_id", "doc_id", "n_shingles"), "class_id"))
+    needed = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = groups.groupBy("leader").agg(F.ceil(needed).cast("int").alias("blocks"))
     own = F.pmod(F.hash("class_id"), "blocks")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != own) | (F.col("blocks") == 1))
     dealt = groups.join(blocks, "leader").select("leader", "class_id", "component", own.alias("own"), F.explode(others).alias("with"))
     dealt = dealt.select("leader", "class_id", "component", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
-    wanted = groups.select("class_id").distinct().join(classes.select("class_id", "doc_id"), "class_id")
-    full = dealt.join(_full_sets(docs, wanted, width), "class_id")
+    full = dealt.join(_full_sets(docs, groups, width), "class_id")
     return materialise(full.groupBy("leader", "i", "j").applyInArrow(
         lambda table: _links_between(table, percent), "a long, b long"))
 

@@ -9,6 +9,8 @@ none does. Copies of one passage don't count as varied surroundings.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,20 +39,41 @@ MOST_DOUBT, LEAST_DOCUMENTS, LEAST_VARIETY = 1.0, 3, 1.5
 
 TERM = len(KINDS)
 
+# Matches are collected in parts of this many pieces of text, so that time grows with their number.
+CHUNK = 256
+
+
+def _bound(value: Column, of: Callable[[Column], Column]) -> Column:
+    """``of`` a value that is worked out once, however often ``of`` uses it inside further lambdas."""
+    return F.get(F.transform(F.array(value), of), 0)
+
+
+def _chunks(array: Column) -> Column:
+    """``array`` cut into arrays of CHUNK elements, so that what grows with each element stays small."""
+    count = F.ceil(F.size(array) / CHUNK).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda k: F.slice(array, (k - 1) * CHUNK + 1, CHUNK))
+
 
 def _matches(text: Column, pattern: Column | str, kind: int) -> Column:
     """All matches of a pattern with their places in code points."""
     marked = F.regexp_replace(text, F.lit(pattern) if isinstance(pattern, str) else pattern, F.lit("\x01$0\x02"))
-    # Pieces inside marks have odd places.
-    return F.aggregate(
-        F.split(marked, "[\x01\x02]", -1),
-        F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(SPANS).alias("found")),
-        lambda state, piece: F.struct(
-            (state["at"] + F.length(piece)).alias("at"), (~state["inside"]).alias("inside"),
-            F.when(state["inside"], F.concat(state["found"], F.array(F.struct(
-                state["at"].alias("start"), F.lit(kind).alias("kind"), (state["at"] + F.length(piece)).alias("end"),
-                piece.alias("value"))))).otherwise(state["found"]).alias("found")),
-        lambda state: state["found"])
+
+    def step(state: Column, piece: Column) -> Column:
+        # Pieces inside marks have odd places.
+        found = F.struct(state["at"].alias("start"), F.lit(kind).alias("kind"),
+                         (state["at"] + F.length(piece)).alias("end"), piece.alias("value"))
+        return F.struct((state["at"] + F.length(piece)).alias("at"), (~state["inside"]).alias("inside"),
+                        F.when(state["inside"], F.concat(state["found"], F.array(found))).otherwise(state["found"]).alias("found"))
+
+    def chunk(state: Column, pieces: Column) -> Column:
+        none = F.array().cast(SPANS)
+        more = F.aggregate(pieces, F.struct(state["at"].alias("at"), state["inside"].alias("inside"), none.alias("found")), step)
+        return _bound(more, lambda x: F.struct(x["at"].alias("at"), x["inside"].alias("inside"),
+                                               F.concat(state["found"], F.array(x["found"])).alias("found")))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(f"array<{SPANS}>").alias("found"))
+    all_chunks = _bound(F.split(marked, "[\x01\x02]", -1), _chunks)
+    return F.aggregate(all_chunks, start, chunk, lambda state: F.flatten(state["found"]))
 
 
 def base_spans(text: Column) -> Column:
@@ -72,35 +95,46 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}]+")
 
 
+def _entities(value: Column) -> Column:
+    """What a value stands for: itself, and for an address also its two sides, which other addresses may share."""
+    sides = F.filter(F.split(value, "@"), lambda side: F.length(side) > 0)
+    return F.when(F.contains(value, F.lit("@")), F.concat(F.array(value), sides)).otherwise(F.array(value))
+
+
 def disclosing_terms(docs: DataFrame) -> DataFrame:
-    """Where terms disclose a value: doc_id, terms (array of words), sure (those that leave no doubt).
+    """Where terms disclose a value: said, terms (array of words), sure (those that leave no doubt).
 
-    ``docs`` has doc_id, text and spans; counts are over all its documents.
+    ``docs`` has said (a hash of the text), text and spans. Counts are over all its different
+    texts: copies neither reveal nor hide a term.
     """
     # With a space at both ends, whole words at the edges of a text end like all others.
-    near = docs.filter(F.size("spans") > 0).select("doc_id", F.concat(F.lit(" "), "text", F.lit(" ")).alias("text"), "spans")
-    near = near.select("doc_id", "text", F.explode("spans").alias("span"))
+    near = docs.filter(F.size("spans") > 0).select("said", F.concat(F.lit(" "), "text", F.lit(" ")).alias("text"), "spans")
+    near = near.select("said", "text", F.explode("spans").alias("span"))
     # One character more than is near tells whether the outermost word is cut; what is left of a cut word is dropped.
     before = _words(F.expr(f"substring(text, greatest(span.start - {NEAR}, 0) + 1, least(span.start, {NEAR}) + 1)"))
     after = _words(F.expr(f"substring(text, span.end + 2, {NEAR} + 1)"))
     words = F.concat(F.slice(before, 2, NEAR + 1), F.slice(after, 1, F.size(after) - 1))
-    near = near.select("doc_id", "span.value", F.array_remove(words, "").alias("words"))
-    near = near.select("doc_id", "value", "words", F.posexplode("words").alias("at", "term")).filter(F.length("term") > 2)
+    near = near.select("said", "span.value", F.array_remove(words, "").alias("words"))
+    near = near.select("said", "value", "words", F.posexplode("words").alias("at", "term")).filter(F.length("term") > 2)
     beside = F.struct(F.get("words", F.col("at") - 1), F.get("words", F.col("at") + 1))
-    near = near.select("value", "term", beside.alias("beside"), F.struct("doc_id").alias("doc"))
+    near = near.select(F.explode(_entities(F.col("value"))).alias("entity"), "term", beside.alias("beside"), "said")
     # Each surrounding counts once, however many copies it has.
-    likely = materialise(near.groupBy("value", "term").agg(
-        F.log2(F.count_distinct("beside")).alias("variety"), F.count_distinct("doc").alias("both")).filter(
+    likely = materialise(near.groupBy("entity", "term").agg(
+        F.log2(F.count_distinct("beside")).alias("variety"), F.count_distinct("said").alias("both")).filter(
         (F.col("variety") >= LEAST_VARIETY) & (F.col("both") >= LEAST_DOCUMENTS)))
 
+    # All copies of a text together weigh as much as one text.
+    copies = materialise(docs.groupBy(F.col("said").alias("_said")).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
+    weighed = docs.select("said", "text").join(maybe_broadcast(copies, copies.count()), F.col("said") == F.col("_said"), "left")
     # Totals come first: common words stand near values too, and would pair with most documents only to be ruled out.
-    anywhere = docs.select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
-    total = anywhere.groupBy("term").agg(F.count(F.lit(1)).alias("total"))
+    anywhere = weighed.select((1 / F.coalesce("copies", F.lit(1))).alias("weight"), F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+    total = anywhere.groupBy("term").agg(F.round(F.sum("weight")).alias("total"))
     doubt = F.log2(F.greatest(F.col("total") / F.col("both"), F.lit(1.0)))
     told = total.join(maybe_broadcast(likely, likely.count()), "term").groupBy("term").agg(F.min(doubt).alias("doubt"))
     told = materialise(told.filter(F.col("doubt") <= MOST_DOUBT))
     # A frequent term may be in a third of all documents: where the terms fit, they go to the documents.
-    return anywhere.join(maybe_broadcast(told, told.count()), "term").groupBy("doc_id").agg(
+    held = docs.select("said", F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+    return held.join(maybe_broadcast(told, told.count()), "term").groupBy("said").agg(
         F.sort_array(F.collect_set("term")).alias("terms"),
         F.collect_set(F.when(F.col("doubt") == 0, F.col("term"))).alias("sure"))
 
@@ -109,17 +143,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any others) with ``spans`` and ``sure`` added, or replaced if there.
 
     Spans have start and end in code points (end exclusive), kind (a place in KINDS, or TERM)
-    and value, by start and kind. Null texts are empty. Documents with one doc_id share the
-    terms that are looked for.
+    and value, by start and kind. Null texts are empty. Document ids play no part, so null and
+    repeated ones change nothing.
     """
     marks = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), "[\x01\x02]", "\x03")
     found = docs.drop("spans", "sure").withColumn("_clean", marks).withColumn("spans", base_spans(F.col("_clean")))
-    terms = materialise(disclosing_terms(found.select("doc_id", F.col("_clean").alias("text"), "spans")))
-    terms = maybe_broadcast(terms.select(F.col("doc_id").alias("_doc"), F.col("terms").alias("_terms"), "sure"), terms.count())
-    found = found.join(terms, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    said = F.xxhash64("_clean")
+    terms = materialise(disclosing_terms(found.select(said.alias("said"), F.col("_clean").alias("text"), "spans")))
+    terms = maybe_broadcast(terms.select(F.col("said").alias("_said"), F.col("terms").alias("_terms"), "sure"), terms.count())
+    found = found.join(terms, said == F.col("_said"), "left")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
     more = F.when(F.col("_terms").isNotNull(), F.array_sort(F.concat("spans", _matches(F.col("_clean"), pattern, TERM))))
-    return found.withColumn("spans", F.coalesce(more, "spans")).drop("_clean", "_doc", "_terms")
+    return found.withColumn("spans", F.coalesce(more, "spans")).drop("_clean", "_said", "_terms")
 
 
 def sanitised(text: Column, spans: Column, sure: Column) -> Column:
@@ -135,12 +170,24 @@ def sanitised(text: Column, spans: Column, sure: Column) -> Column:
         return F.when(span["kind"] < TERM, F.get(names, span["kind"])).when(gone, "").otherwise(
             F.concat(F.substring(span["value"], 1, 1), F.lit(".")))
 
-    def step(state: Column, span: Column) -> Column:
-        more = F.concat(state["out"], text.substr(state["at"] + 1, span["start"] - state["at"]), instead(span))
-        return F.when(span["start"] >= state["at"], F.struct(span["end"].alias("at"), more.alias("out"))).otherwise(state)
+    def chunk(state: Column, some: Column) -> Column:
+        # Finding a place takes time by its distance, so it is looked for in the part of the text that these spans need.
+        base, ends = state["at"], F.transform(some, lambda span: span["end"])
+        part = text.substr(base + 1, F.greatest(F.coalesce(F.array_max(ends), base) - base, F.lit(0)))
+
+        def replaced(part: Column) -> Column:
+            def step(state: Column, span: Column) -> Column:
+                more = F.concat(state["out"], part.substr(state["at"] - base + 1, span["start"] - state["at"]), instead(span))
+                return F.when(span["start"] >= state["at"], F.struct(span["end"].alias("at"), more.alias("out"))).otherwise(state)
+
+            return F.aggregate(some, F.struct(base.alias("at"), F.lit("").alias("out")), step)
+
+        return _bound(_bound(part, replaced), lambda x: F.struct(
+            x["at"].alias("at"), F.concat(state["out"], F.array(x["out"])).alias("out")))
 
-    done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda state: F.concat(
-        state["out"], text.substr(state["at"] + 1, F.length(text))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    done = F.aggregate(_bound(spans, _chunks), start, chunk, lambda state: F.concat(
+        F.array_join(state["out"], ""), text.substr(state["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, done).otherwise(text)
 
 

@@ -19,24 +19,25 @@ WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u2
 # An optional space before a run of other characters, or white space up to such a space.
 UNIT = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 
-# Units remembered in each worker: frequent ones come early, so later new ones are not added.
-REMEMBERED = 800_000
+# What a worker may remember, and what an entry takes besides its characters. Frequent units come early.
+REMEMBERED_BYTES, ENTRY_BYTES = 56 << 20, 190
 
-# Longer units are rare and would make the memory unbounded.
+# Longer units are rare.
 LONGEST_REMEMBERED = 64
 
 
 class UnitMemory(dict):
-    """unit -> what ``encode`` makes of it."""
+    """unit -> the bytes that ``encode`` makes of it."""
 
-    def __init__(self, encode: Callable[[str], object]):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.room = encode, REMEMBERED_BYTES
 
-    def __missing__(self, unit: str) -> object:
+    def __missing__(self, unit: str) -> bytes:
         value = self.encode(unit)
-        if len(self) < REMEMBERED and len(unit) <= LONGEST_REMEMBERED:
+        if self.room > 0 and len(unit) <= LONGEST_REMEMBERED:
             self[unit] = value
+            self.room -= ENTRY_BYTES + len(unit) + len(value)
         return value
 
 
@@ -44,11 +45,11 @@ class UnitMemory(dict):
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-def by_pieces(encode_piece: Callable[[str], object], join: Callable[[list], object],
+def by_pieces(encode_piece: Callable[[str], bytes], join: Callable[[list[bytes]], bytes],
               pattern: regex.Pattern = PIECE) -> UnitMemory:
     """A memory of units whose pieces (by ``pattern``) are encoded by ``encode_piece``, remembered too, and joined."""
 
-    def encode(unit: str) -> object:
+    def encode(unit: str) -> bytes:
         if unit[1:].isalpha() and (unit[0] == " " or unit[0].isalpha()):
             return encode_piece(unit)
         pieces = pattern.findall(unit)

@@ -64,7 +64,8 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the pattern matches and all spans."""
     found = personal_data.find_personal_data(read_corpus(spark, base, "documents").select("doc_id", "text"))
     own = F.filter("spans", lambda span: span["kind"] < personal_data.TERM)
-    counts = [F.size(F.filter("spans", lambda span, k=k: span["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("spans", lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(own).cast("binary"), 256).alias("base_sha256"),
                         personal_data.listed(F.col("spans")).alias("spans"))

@@ -8,10 +8,9 @@ The sums of the segments can be stored with the text, so that later edits start
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -21,8 +20,8 @@ from pickwise.llm.token_files import encode_text
 
 SEGMENT_CHARS = 512
 
-# A segment ends before white space that follows another character.
-_CUT = re.compile(f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
+# A segment ends before white space that follows another character, and where letters or digits end.
+_CUT = regex.compile(f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])|(?<=\\p{{L}})(?=\\P{{L}})|(?<=\\p{{N}})(?=\\P{{N}})")
 
 SEGMENTS = "array<struct<chars: int, tokens: int>>"
 COUNTS = f"struct<before: long, after: long, encoded_chars: long, text: string, segments: {SEGMENTS}>"

@@ -65,31 +65,44 @@ def _softplus(x: np.ndarray) -> np.ndarray:
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> ToxicityModel:
     """Choose features by how unevenly labels have them, then climb the noisy-or likelihood."""
-    labels, found, sentences, docs_of, n_sentences, n_docs = [], [], [], [], 0, 0
+    labels, found, sentences, docs_of, n_sentences, n_docs = [], [[] for _ in PREFIXES], [], [], 0, 0
     for batch in batches:
         labels.append(batch["label"].to_numpy())
         for words in word_blocks(batch["text"], NOT_ALPHANUMERIC):
             starts, sentence = _sentences(words)
-            found.append(np.concatenate(list(_features(words))))
-            sentences.append(np.tile(sentence + n_sentences, len(PREFIXES)).astype(np.int32))
+            for kind, hashes in enumerate(_features(words)):
+                found[kind].append(hashes)
+            sentences.append((sentence + n_sentences).astype(np.int32))
             docs_of.append(np.searchsorted(words.rows_at, starts[:-1], "right") - 1 + n_docs)
             n_sentences += len(starts) - 1
             n_docs += len(words.rows_at) - 1
     label = np.concatenate(labels) if labels else np.zeros(0)
     if label.min(initial=1.0) == label.max(initial=0.0) or not len(label):
         return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), 10.0 if label.any() else -10.0)
-    doc, hashes, sentence = np.concatenate(docs_of), np.concatenate(found), np.concatenate(sentences)
-    del found, sentences
-
-    names, feature = np.unique(hashes, return_inverse=True)
-    del hashes
-    seen = np.unique(feature.astype(np.int64) * n_docs + doc[sentence])
-    of, toxic = seen // n_docs, label[seen % n_docs] > 0
-    with_it, with_label = np.bincount(of, minlength=len(names)), np.bincount(of, toxic, len(names))
-    rate = label.mean()
-    surprise = np.abs(with_label - rate * with_it) / np.sqrt(rate * (1 - rate) * np.maximum(with_it, 1))
-    chosen = np.argsort(np.where(with_it >= LEAST_DOCUMENTS, -surprise, 0.0), kind="stable")[:FEATURES]
-    chosen.sort()
+    doc, sentence = np.concatenate(docs_of), np.concatenate(sentences)
+    rate, candidates = label.mean(), []
+    # One kind of feature at a time is in memory, and of each only the most telling ones stay.
+    for kind in range(len(PREFIXES)):
+        hashes = np.concatenate(found[kind])
+        found[kind] = []
+        names, feature = np.unique(hashes, return_inverse=True)
+        del hashes
+        seen = np.unique(feature * n_docs + doc[sentence])
+        of, toxic = seen // n_docs, label[seen % n_docs] > 0
+        with_it, with_label = np.bincount(of, minlength=len(names)), np.bincount(of, toxic, len(names))
+        surprise = np.abs(with_label - rate * with_it) / np.sqrt(rate * (1 - rate) * np.maximum(with_it, 1))
+        best = np.argsort(np.where(with_it >= LEAST_DOCUMENTS, -surprise, 0.0), kind="stable")[:FEATURES]
+        place = np.full(len(names), -1, np.int32)
+        place[best] = np.arange(len(best))
+        at = place[feature]
+        candidates.append((names[best], np.where(with_it[best] >= LEAST_DOCUMENTS, surprise[best], 0.0), at[at >= 0], sentence[at >= 0]))
+        del names, feature, seen, of, toxic, at
+    names, surprise = (np.concatenate([x[k] for x in candidates]) for k in (0, 1))
+    shifts = np.cumsum([0, *(len(x[0]) for x in candidates[:-1])])
+    feature = np.concatenate([x[2] + shift for x, shift in zip(candidates, shifts, strict=True)])
+    sentence = np.concatenate([x[3] for x in candidates])
+    chosen = np.argsort(-surprise, kind="stable")[:FEATURES]
+    chosen = chosen[np.argsort(names[chosen])]
     place = np.full(len(names), -1)
     place[chosen] = np.arange(len(chosen))
     used = place[feature] >= 0
@@ -121,6 +134,8 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
         yield pa.RecordBatch.from_pydict({"features": [features.tobytes()], "weights": [weights.tobytes()], "bias": [bias]})
 
     row = sample.repartition(1).mapInArrow(fit, "features binary, weights binary, bias double").first()
+    if row is None:  # without any rows there may be no task either
+        return _fit(iter(()))
     return ToxicityModel(np.frombuffer(row["features"], np.uint64), np.frombuffer(row["weights"]), row["bias"])
 
 
