@@ -7,13 +7,13 @@ its first load wins and later loads are never applied.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.functions.json import as_object, number_or_text, strict_bigint, truthy, vtype
 from pickwise.functions.strings import ustrip
 from pickwise.schemas import CATALOG_COLUMNS, ID_ALIASES, ID_FALLBACK, NAME_ALIASES, SOURCE_TO_ENTITY
-from pickwise.sources.picklists import decode_picklists, with_decoded_items
+from pickwise.sources.picklists import decode_picklists, spread_over_cores, with_decoded_items
 
 
 def _entity_of(source: Column, mapping: dict[str, str]) -> Column:
@@ -209,3 +209,45 @@ def catalog_drift(responses: DataFrame, entities: dict[str, str] | None = None)
         "space_key", "entity", "item_id",
         F.when(F.col("_in_latest").isNull(), "removed").otherwise("added").alias("change"),
     )
+
+
+def shared_lists(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each different picklist once: (owners, lists).
+
+    ``owners``: catalog_id, entity, list_id. ``lists``: the rows of the catalog's different
+    lists, with the list_id as catalog_id and no entity. A list_id is a 128-bit digest of the
+    list's rows, so equal lists have it in common wherever and whenever they are loaded.
+    """
+    row = [F.xxhash64(F.lit(seed), "pos", "item_id", "name") for seed in (1, 2)]
+    owners = catalog.groupBy("catalog_id", "entity").agg(F.concat_ws(
+        "-", F.count(F.lit(1)), *(F.hex(F.bit_xor(x)) for x in row)).alias("list_id")).checkpoint(eager=True)
+    first = owners.groupBy("list_id").agg(F.min(F.struct("catalog_id", "entity")).alias("_first")).select("list_id", "_first.*")
+    lists = catalog.join(first, ["catalog_id", "entity"]).select(
+        F.col("list_id").alias("catalog_id"), F.lit("").alias("entity"), "pos", "item_id", "name")
+    return owners, spread_over_cores(lists.checkpoint(eager=True), "catalog_id", "pos")
+
+
+def catalog_versions(responses: DataFrame, entities: dict[str, str] | None = None) -> DataFrame:
+    """Every item of every picklist with the time it was valid under one name.
+
+    A list's versions are its responses that decode to an array, even an empty one, by time;
+    of several at one time the largest response id counts. Consecutive versions that hold an
+    item under the same name make one row, from the first of them until the version after the
+    last; ``valid_to`` is null if that is the latest version.
+    """
+    entities = entities or SOURCE_TO_ENTITY
+    decoded = with_decoded_items(responses).filter(F.col("reason").isNull() | (F.col("reason") == "empty_array")).select(
+        "response_id", "space_key", "source", "load_id", "fetched_at", "items").checkpoint(eager=True)
+    heads = decoded.select("response_id", "space_key", _entity_of(F.col("source"), entities).alias("entity"), "fetched_at")
+    heads = heads.filter(F.col("entity").isNotNull()).groupBy("space_key", "entity", "fetched_at").agg(
+        F.max("response_id").alias("response_id"))
+    by_list = Window.partitionBy("space_key", "entity").orderBy("fetched_at")
+    heads = heads.withColumns({"version": F.row_number().over(by_list), "until": F.lead("fetched_at").over(by_list)})
+    items = normalize_picklists(decoded.select(
+        "response_id", "space_key", "source", F.posexplode("items").alias("pos", "item")), entities)
+    items = items.groupBy("response_id", "item_id").agg(F.min_by("name", "pos").alias("name"))
+    held = items.join(heads, "response_id")
+    same = Window.partitionBy("space_key", "entity", "item_id", "name").orderBy("version")
+    runs = held.withColumn("_run", F.col("version") - F.row_number().over(same))
+    return runs.groupBy("space_key", "entity", "item_id", "name", "_run").agg(
+        F.min("fetched_at").alias("valid_from"), F.max_by("until", "version").alias("valid_to")).drop("_run")

@@ -15,7 +15,7 @@ import functools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickwise.functions.json import v_get
+from pickwise.functions.json import parse_json, v_get
 from pickwise.functions.strings import ustrip
 from pickwise.operators.logins import utc_day
 from pickwise.operators.order import with_global_rank
@@ -99,7 +99,7 @@ def flatten_submissions(saves: DataFrame) -> DataFrame:
 
 def parse_snapshot_text(text: Column) -> Column:
     """JSON object text of field to integer-or-null as a map; anything else gives null."""
-    return v_get(F.try_parse_json(text), "map<string,bigint>").cast(SNAPSHOT)
+    return v_get(parse_json(text), "map<string,bigint>").cast(SNAPSHOT)
 
 
 def import_behaviour_export(export: DataFrame) -> DataFrame:

@@ -109,3 +109,26 @@ def autocomplete(valid_with_picks: DataFrame, catalog: DataFrame, idf: DataFrame
     cands = group_candidates(valid_with_picks, catalog)
     scored = score_candidates(cands, idf, name_vectors)
     return rank_suggestions(valid_with_picks, scored, min_hot_rows)
+
+
+def did_you_mean(valid: DataFrame, catalog: DataFrame, idf: DataFrame, name_vectors: DataFrame) -> DataFrame:
+    """Similar list rows for typed text that no name contains: request_id, rank, item_id, name, score.
+
+    ``idf`` and ``name_vectors`` must cover the lists that such text was typed into. Names are
+    found through the grams they share with the text, so a list is never read as a whole.
+    """
+    typed = unmatched_texts(valid, catalog)
+    texts = typed.select(F.col("space_key").alias("catalog_id"), F.col("entity_type").alias("entity"), "q")
+    dots = text_vectors(texts, idf).withColumnRenamed("weight", "_typed").join(name_vectors, ["catalog_id", "entity", "gram"]).groupBy(
+        "catalog_id", "entity", "q", "name_lc").agg(F.round(F.sum(F.col("_typed") * F.col("weight")), 9).alias("score"))
+    rows = dots.filter("score > 0").join(catalog.withColumn("name_lc", F.lower("name")), ["catalog_id", "entity", "name_lc"])
+    order = Window.partitionBy("catalog_id", "entity", "q").orderBy(F.desc("score"), "pos")
+    ranked = rows.select(F.col("catalog_id").alias("space_key"), F.col("entity").alias("entity_type"), "q",
+                         F.row_number().over(order).alias("rank"), "item_id", "name", "score")
+    return valid.select("request_id", *GROUP).join(ranked, GROUP).select("request_id", "rank", "item_id", "name", "score")
+
+
+def unmatched_texts(valid: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The distinct (space, field, text) whose text isn't empty and that no name of the list contains."""
+    typed = valid.filter(F.length("q") > 0).select(*GROUP).distinct()
+    return typed.join(group_candidates(typed, catalog).select(*GROUP).distinct(), GROUP, "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pickwise.operators import as_of
 from pickwise.operators import history as hist
 from pickwise.operators.logins import utc_day
 from pickwise.plans import inputs
@@ -133,14 +134,24 @@ def replay_days(spark: SparkSession, base: str, root: str) -> DataFrame:
     return replayed_history(spark, root)
 
 
+def _day_changes(spark: SparkSession, root: str) -> DataFrame:
+    return VersionedTable(spark, f"{root}/days").read_all(T.StructType([*HISTORY.fields, T.StructField("day", T.DateType())]))
+
+
 def replayed_history(spark: SparkSession, root: str, until: date | None = None) -> DataFrame:
     """The history that a daily replay below ``root`` left after the day ``until``, or after its last day."""
-    changes = VersionedTable(spark, f"{root}/days").read_all(T.StructType([*HISTORY.fields, T.StructField("day", T.DateType())]))
+    changes = _day_changes(spark, root)
     if until is not None:
         changes = changes.filter(F.col("day") <= F.lit(until))
     return hist.latest_rows(VersionedTable(spark, f"{root}/start").read().unionByName(changes.drop("day")))
 
 
+def day_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of the history that a daily replay below ``root`` left, by day: a day's saves count from the next day on."""
+    start = VersionedTable(spark, f"{root}/start").read().withColumn("day", F.lit(None).cast("date"))
+    return as_of.with_validity(start.unionByName(_day_changes(spark, root)), "day")
+
+
 def history_footprint(spark: SparkSession, base: str) -> DataFrame:
     """Remembered rows and picks per user."""
     return hist.history_footprint(inputs.history(spark, base))

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions.strings import ustrip
+from pickwise.operators import as_of
+from pickwise.operators import catalog as cat
 from pickwise.operators import predict as pr
 from pickwise.operators import requests as rq
 from pickwise.operators import suggest as sg
 from pickwise.operators import text as tx
 from pickwise.operators.history import popular_pick_table as popular_table
 from pickwise.plans import inputs
-from pickwise.plans.store import VersionedTable
-from pickwise.session import new_run_dir
+from pickwise.plans.store import StreamTables, VersionedTable
+from pickwise.session import checkpoint_root, new_run_dir
+from pickwise.sources.picklists import spread_over_cores
 from pickwise.sources.tables import read_table
 
 
@@ -54,13 +57,14 @@ def match_candidates(spark: SparkSession, base: str) -> DataFrame:
 
 def fit_idf(spark: SparkSession, base: str) -> DataFrame:
     """Character n-gram IDF of every picklist."""
-    return tx.fit_idf(inputs.catalog(spark, base))
+    owners, lists = cat.shared_lists(inputs.catalog(spark, base))
+    return _for_owners(tx.fit_idf(lists), owners)
 
 
 def tfidf_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Unit TF-IDF vectors of every distinct lower-cased picklist name."""
-    catalog = inputs.catalog(spark, base)
-    return tx.tfidf_vectors(catalog, tx.fit_idf(catalog))
+    owners, lists = cat.shared_lists(inputs.catalog(spark, base))
+    return _for_owners(tx.tfidf_vectors(lists, tx.fit_idf(lists)), owners)
 
 
 def _typed(valid: DataFrame) -> DataFrame:
@@ -88,38 +92,78 @@ def score_similarity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def train_text_models(spark: SparkSession, base: str) -> DataFrame:
-    """Fit and store the idf and weight tables; lists fitted before are not refitted."""
-    catalog = inputs.catalog(spark, base)
-    root = new_run_dir(spark, "train_text_models")
-    return train_models(spark, catalog, root)
-
-
-def train_models(spark: SparkSession, catalog: DataFrame, root: str) -> DataFrame:
-    """Fit models of the catalog's lists missing from the stores below ``root``; returns all weights."""
-    idf_t = VersionedTable(spark, f"{root}/idf")
-    weights_t = VersionedTable(spark, f"{root}/weights")
-    fitted = idf_t.read()
-    todo = catalog if fitted is None else catalog.join(
-        fitted.select(*tx.LIST_KEY).distinct(), tx.LIST_KEY, "left_anti")
-    idf = tx.fit_idf(todo)
-    weights = tx.tfidf_vectors(todo, idf)
-    if fitted is not None:
-        idf = fitted.unionByName(idf)
-        weights = weights_t.read().unionByName(weights)
-    idf_t.write(idf)
-    weights_t.write(weights)
-    return weights_t.read()
+    """The text model of every picklist, from a store that all runs of this cluster share.
+
+    Lists are known by their content: each different list is fitted once, whoever loads it.
+    """
+    owners, lists = cat.shared_lists(inputs.catalog(spark, base))
+    _, weights = train_models(spark, lists, f"{checkpoint_root(spark)}/text_models")
+    return _for_owners(weights, owners)
+
+
+def _for_owners(per_list: DataFrame, owners: DataFrame) -> DataFrame:
+    """What was worked out for each different list, for each catalog and field that has it."""
+    rows = per_list.drop("entity").withColumnRenamed("catalog_id", "list_id").join(owners, "list_id").drop("list_id")
+    return rows.select(*tx.LIST_KEY, *(c for c in rows.columns if c not in tx.LIST_KEY))
+
+
+def train_models(spark: SparkSession, lists: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Fit the ``lists`` that have no model below ``root`` yet; returns (idf, weights) of these lists.
+
+    The tables of one fit are published together, so a list never counts as fitted without them.
+    """
+    store = StreamTables(spark, root)
+    fitted, wanted = store.appended("fitted"), lists.select("catalog_id").distinct()
+    todo = (wanted if fitted is None else wanted.join(fitted, "catalog_id", "left_anti")).checkpoint(eager=True)
+    last = store.last_batch()
+    if last is None or not todo.isEmpty():
+        new = spread_over_cores(lists.join(todo, "catalog_id", "left_semi").checkpoint(eager=True), "catalog_id", "pos")
+        idf = tx.fit_idf(new).checkpoint(eager=True)
+        store.commit(0 if last is None else last + 1, fitted=todo, idf=idf, weights=tx.tfidf_vectors(new, idf))
+    return tuple(store.appended(name).join(wanted, "catalog_id", "left_semi") for name in ("idf", "weights"))
+
+
+def with_lists(valid: DataFrame, owners: DataFrame) -> DataFrame:
+    """Requests with the list they ask for in place of their space and field; those without a list are left out."""
+    owned = owners.select(F.col("catalog_id").alias("space_key"), F.col("entity").alias("entity_type"), "list_id")
+    rows = valid.join(owned, ["space_key", "entity_type"])
+    return rows.withColumns({"space_key": F.col("list_id"), "entity_type": F.lit("")}).drop("list_id")
+
+
+def _fitted(lists: DataFrame, typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(idf, weights) of those lists that some text was typed into."""
+    used = typed.filter(F.length("q") > 0).select(F.col("space_key").alias("catalog_id")).distinct()
+    used = spread_over_cores(lists.join(used, "catalog_id", "left_semi").checkpoint(eager=True), "catalog_id", "pos")
+    idf = tx.fit_idf(used).checkpoint(eager=True)
+    return idf, tx.tfidf_vectors(used, idf)
+
+
+def answer(valid: DataFrame, picks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Suggestions for valid requests whose predicted values (request_id, item_id) are ``picks``."""
+    with_picks = valid.select("request_id", *sg.GROUP).join(picks.select("request_id", F.col("item_id").alias("pick")), "request_id")
+    idf = tx.fit_idf(catalog)
+    return sg.autocomplete(with_picks, catalog, idf, tx.tfidf_vectors(catalog, idf))
 
 
 def answered(spark: SparkSession, base: str, history: DataFrame | None = None) -> DataFrame:
     """Autocomplete suggestions for every valid stored request."""
     valid = inputs.autocomplete_requests(spark, base)
     history = inputs.history(spark, base) if history is None else history
-    catalog = inputs.catalog(spark, base)
-    picks = pr.predict_value(valid, history).select("request_id", F.col("item_id").alias("pick"))
-    with_picks = valid.select("request_id", *sg.GROUP).join(picks, "request_id")
-    idf = tx.fit_idf(catalog)
-    return sg.autocomplete(with_picks, catalog, idf, tx.tfidf_vectors(catalog, idf))
+    return answer(valid, pr.predict_value(valid, history), inputs.catalog(spark, base))
+
+
+def as_of_autocomplete(spark: SparkSession, base: str) -> DataFrame:
+    """Suggestions as each request got them at its time: only saves made before it count."""
+    valid = inputs.autocomplete_requests(spark, base).withColumn("at", F.col("requested_at"))
+    versions = as_of.history_versions(inputs.export_rows(spark, base), inputs.selections(spark, base)).checkpoint(eager=True)
+    return answer(valid, as_of.predict_value_as_of(valid, versions), inputs.catalog(spark, base))
+
+
+def did_you_mean(spark: SparkSession, base: str) -> DataFrame:
+    """The most similar picklist rows for typed text that matches nothing."""
+    owners, lists = cat.shared_lists(inputs.catalog(spark, base))
+    asked = with_lists(inputs.autocomplete_requests(spark, base).select("request_id", *sg.GROUP), owners)
+    return sg.did_you_mean(asked, lists, *_fitted(lists, sg.unmatched_texts(asked, lists)))
 
 
 def autocomplete(spark: SparkSession, base: str) -> DataFrame:

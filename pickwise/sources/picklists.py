@@ -48,15 +48,15 @@ def _strip_quotes(col: Column) -> Column:
     return ustrip(F.btrim(ustrip(col), F.lit('"')))
 
 
-def spread_over_cores(responses: DataFrame) -> DataFrame:
-    """A scan of responses in at least as many partitions as there are cores.
+def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """A scan of rows (of responses, if no ``keys`` are given) in at least as many partitions as there are cores.
 
-    Decoding costs processor time, so a few coarse files would leave cores idle. Their
-    rows are dealt anew; a scan that is split far enough already is left as it is, so large
-    inputs are decoded where they are read.
+    Decoding payloads or making grams costs processor time, so a few coarse files would leave
+    cores idle. Their rows are dealt anew by ``keys``; a scan that is split far enough already is
+    left as it is, so large inputs are worked on where they are read.
     """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    return responses if responses.rdd.getNumPartitions() >= cores else responses.repartition(cores, "response_id")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *(keys or ["response_id"]))
 
 
 def with_decoded_items(responses: DataFrame) -> DataFrame:
