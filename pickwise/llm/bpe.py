@@ -23,7 +23,7 @@ from pyspark.sql.functions import arrow_udf
 from pickwise.llm.pretokens import UNIT, UnitMemory, by_pieces
 
 # Shorter strings are merged directly; the tree's own steps would cost more than they save there.
-LEAF_BYTES = 8
+LEAF_BYTES = 12
 
 # Neighbouring tokens whose common encoding a worker remembers: the same ones meet all the time.
 REMEMBERED_PAIRS = 100_000

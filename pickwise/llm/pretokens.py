@@ -20,7 +20,7 @@ WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u2
 UNIT = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 
 # What a worker may remember, and what an entry takes besides its characters. Frequent units come early.
-REMEMBERED_BYTES, ENTRY_BYTES = 56 << 20, 190
+REMEMBERED_BYTES, ENTRY_BYTES = 112 << 20, 190
 
 # Longer units are rare.
 LONGEST_REMEMBERED = 64
