@@ -8,7 +8,7 @@ spreads hot keys over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.operators.skew import salted_join
@@ -111,6 +111,12 @@ def autocomplete(valid_with_picks: DataFrame, catalog: DataFrame, idf: DataFrame
     return rank_suggestions(valid_with_picks, scored, min_hot_rows)
 
 
+def completed(query: Column, name: Column) -> Column:
+    """Typed text followed by the rest of a name that starts with it ignoring case; null for other names."""
+    n = F.length(query)
+    return F.when(F.lower(name).startswith(F.lower(query)), F.concat(query, name.substr(n + 1, F.length(name))))
+
+
 def did_you_mean(valid: DataFrame, catalog: DataFrame, idf: DataFrame, name_vectors: DataFrame) -> DataFrame:
     """Similar list rows for typed text that no name contains: request_id, rank, item_id, name, score.
 

@@ -206,10 +206,9 @@ def inline_completion(spark: SparkSession, base: str) -> DataFrame:
     """Typed text completed from the first suggestion when that name starts with it."""
     valid = inputs.autocomplete_requests(spark, base).filter(F.length("query") > 0).select("request_id", "query")
     first = answered(spark, base).filter(F.col("rank") == 1).select("request_id", "name")
-    joined = valid.join(first, "request_id")
-    n = F.length("query")
-    return joined.filter(F.lower("name").startswith(F.lower("query"))).select(
-        "request_id", F.concat(F.col("query"), F.col("name").substr(n + 1, F.length("name"))).alias("completion"))
+    completions = valid.join(first, "request_id").select(
+        "request_id", sg.completed(F.col("query"), F.col("name")).alias("completion"))
+    return completions.filter(F.col("completion").isNotNull())
 
 
 def _fanout(valid: DataFrame, suggestions: DataFrame) -> DataFrame:
