@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 from pickwise.operators import as_of
 from pickwise.operators import history as hist
+from pickwise.operators import repair
+from pickwise.operators import templates
 from pickwise.operators.logins import utc_day
 from pickwise.plans import inputs
 from pickwise.plans.inputs import DEFAULT_CUTOFF, ts_literal
@@ -169,13 +171,21 @@ def popular_pick_table(spark: SparkSession, base: str) -> DataFrame:
 
 def stale_history_ids(spark: SparkSession, base: str) -> DataFrame:
     """Remembered values that none of the user's loaded picklists holds."""
-    history = inputs.history(spark, base)
     catalog = inputs.catalog(spark, base)
-    owner = F.substring_index("catalog_id", "_", 1)
-    user_items = catalog.select(owner.alias("_owner"), "entity", "item_id").distinct()
-    users_with_catalog = catalog.select(owner.alias("_owner")).distinct().withColumn("has_catalog", F.lit(True))
-    keyed = history.withColumn("_owner", F.col("user_id").cast("string"))
-    stale = keyed.join(user_items, ["_owner", "entity", "item_id"], "left_anti")
-    return stale.join(users_with_catalog, "_owner", "left").select(
+    owners = repair.user_items(catalog).select("_owner").distinct().withColumn("has_catalog", F.lit(True))
+    return repair.stale_rows(inputs.history(spark, base), catalog).join(owners, "_owner", "left").select(
         *HISTORY_KEY, "use_count", F.coalesce("has_catalog", F.lit(False)).alias("has_catalog")
     )
+
+
+def repair_history(spark: SparkSession, base: str) -> DataFrame:
+    """Point values that left the user's picklists to the item of the same name; written as a new history version."""
+    table = VersionedTable(spark, new_run_dir(spark, "repair_history") + "/history")
+    table.write(inputs.history(spark, base), note="before repair")
+    table.write(repair.repair_history(table.read(), inputs.catalog(spark, base)), note="repaired")
+    return table.read()
+
+
+def form_templates(spark: SparkSession, base: str, min_saves: int = 3) -> DataFrame:
+    """Combinations of field values that each user saved at least ``min_saves`` times."""
+    return templates.form_templates(hist.valid_saves(read_table(spark, base, "form_saves")), min_saves)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickwise.operators import as_of
 from pickwise.operators import forms as fm
 from pickwise.operators import history as hist
 from pickwise.operators import predict as pr
@@ -130,3 +131,30 @@ def accuracy_by_field(spark: SparkSession, base: str, cutoff: datetime = DEFAULT
         F.count_if((F.col("source") == "popular") & F.col("_hit")).alias("popular_hits"),
         F.count_if(F.col("source").isNull()).alias("none_n"),
     )
+
+
+def autofill_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Per save and field still empty after its first pick: the value autofill would have set then, and the one saved.
+
+    Autofill knows only what was saved before. The rows are written as a table, beside a report
+    that counts per field how many values were predicted and how many of them were right.
+    """
+    versions = as_of.history_versions(inputs.export_rows(spark, base), inputs.selections(spark, base)).checkpoint(eager=True)
+    first, last = F.get("records", F.lit(0)), F.element_at("records", -1)
+    forms = hist.valid_saves(inputs.saves(spark, base)).filter(F.size("records") > 0).select(
+        F.col("save_id").alias("request_id"), "user_id", F.coalesce("form_id", F.lit(1).cast("long")).alias("form_id"),
+        F.col("saved_at").alias("at"), first["selected_datatype"].alias("trigger_datatype"),
+        first["selected_dataid"].alias("trigger_dataid"), first["formdata_snapshot"].alias("_start"),
+        last["formdata_snapshot"].alias("_end"))
+    best = as_of.best_snapshot_as_of(forms, versions)
+    open_fields = forms.join(best, "request_id", "left").withColumn("entity", F.explode(F.array(*map(F.lit, FORM_FIELDS)))).filter(
+        F.try_element_at("_start", F.col("entity")).isNull() & (F.lower("entity") != F.lower("trigger_datatype")))
+    root = new_run_dir(spark, "autofill_backtest")
+    table = VersionedTable(spark, f"{root}/fields")
+    table.write(open_fields.select(
+        F.col("request_id").alias("save_id"), "entity", F.try_element_at("snapshot", F.col("entity")).alias("predicted_id"),
+        F.try_element_at("_end", F.col("entity")).alias("actual_id")))
+    VersionedTable(spark, f"{root}/report").write(table.read().groupBy("entity").agg(
+        F.count(F.lit(1)).alias("open"), F.count("predicted_id").alias("predicted"),
+        F.count_if(F.col("predicted_id") == F.col("actual_id")).alias("right")))
+    return table.read()
