@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pickwise.operators import as_of
 from pickwise.operators import forms as fm
 from pickwise.operators import history as hist
+from pickwise.operators import learned
 from pickwise.operators import predict as pr
 from pickwise.operators.order import with_global_rank
 from pickwise.plans import inputs
@@ -96,20 +97,23 @@ def prediction_coverage(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def held_out_predictions(spark: SparkSession, base: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Held-out selections (saved at or after ``cutoff``) with the value predicted from earlier history."""
+def held_out_picks(spark: SparkSession, base: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Selections saved at or after ``cutoff`` with ``rule_id``, the value predicted from earlier history, and its source."""
     training = inputs.history(spark, base, before=cutoff)
-    held = inputs.selections(spark, base).filter(F.col("ts") >= ts_literal(cutoff))
+    held = inputs.selections(spark, base).filter(F.col("ts") >= ts_literal(cutoff)).withColumn("request_id", F.col("seq"))
     as_requests = held.select(
-        F.col("seq").alias("request_id"), "user_id", "form_id", F.col("entity").alias("entity_type"),
-        F.col("item_id").alias("_actual"),
+        "request_id", "user_id", "form_id", F.col("entity").alias("entity_type"),
         F.map_filter("snapshot", lambda k, v: v.isNotNull() & (k != F.col("entity"))).alias("context"),
     )
-    predicted = pr.predict_value(as_requests, training)
-    return as_requests.join(predicted, "request_id").select(
-        "request_id", "user_id", "entity_type", "source",
-        (F.col("item_id") == F.col("_actual")).alias("_hit"),
-    ).withColumn("_hit", F.coalesce("_hit", F.lit(False)))
+    predicted = pr.predict_value(as_requests, training).withColumnRenamed("item_id", "rule_id")
+    return held.join(predicted, "request_id")
+
+
+def held_out_predictions(spark: SparkSession, base: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Held-out selections (saved at or after ``cutoff``) and whether the value predicted from earlier history was right."""
+    return held_out_picks(spark, base, cutoff).select(
+        "request_id", "user_id", F.col("entity").alias("entity_type"), "source",
+        F.coalesce(F.col("rule_id") == F.col("item_id"), F.lit(False)).alias("_hit"))
 
 
 def prediction_accuracy(spark: SparkSession, base: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -158,3 +162,36 @@ def autofill_backtest(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("open"), F.count("predicted_id").alias("predicted"),
         F.count_if(F.col("predicted_id") == F.col("actual_id")).alias("right")))
     return table.read()
+
+
+def train_picks(spark: SparkSession, base: str, root: str, cutoff: datetime, trial: timedelta) -> None:
+    """Train the predictor on the export and all picks before ``cutoff``, and store it below ``root``.
+
+    How far to trust a statistic is learned from the last ``trial`` before ``cutoff``.
+    """
+    exported = learned.as_picks(inputs.export_rows(spark, base).withColumnRenamed("last_ts", "ts"), F.col("use_count"))
+    saved = learned.as_picks(inputs.selections(spark, base, before=cutoff), F.lit(1).cast("long"))
+    columns = ["user_id", "form_id", "entity", "item_id", "ts", "uses", "context"]
+    saved, split = saved.select(*columns).checkpoint(eager=True), ts_literal(cutoff - trial)
+    exported = exported.select(*columns)
+    earlier = learned.count_statistics(exported.unionByName(saved.filter(F.col("ts") < split)))
+    VersionedTable(spark, f"{root}/trust").write(learned.learn_trust(earlier, saved.filter(F.col("ts") >= split)))
+    VersionedTable(spark, f"{root}/statistics").write(learned.count_statistics(exported.unionByName(saved)))
+
+
+def learned_picks(spark: SparkSession, base: str, cutoff: datetime = DEFAULT_CUTOFF, trial: timedelta = timedelta(days=20)) -> DataFrame:
+    """Every pick from ``cutoff`` on, with the value that the service's rule and the trained predictor expected.
+
+    The rows are written as a table, beside a report of how many each of the two got right.
+    """
+    root = new_run_dir(spark, "learned_picks")
+    train_picks(spark, base, root, cutoff, trial)
+    statistics, trust = (VersionedTable(spark, f"{root}/{name}").read() for name in ("statistics", "trust"))
+    held = held_out_picks(spark, base, cutoff).checkpoint(eager=True)
+    row_id = ["save_id", "pos"]
+    expected = learned.predict(learned.as_picks(held, F.lit(1)), statistics, trust, row_id)
+    table = VersionedTable(spark, f"{root}/picks")
+    table.write(held.join(expected, row_id, "left").select(*row_id, "user_id", "entity", "item_id", "rule_id", "learned_id"))
+    VersionedTable(spark, f"{root}/report").write(table.read().agg(F.count(F.lit(1)).alias("picks"), *[
+        F.avg(F.coalesce(F.col(c) == F.col("item_id"), F.lit(False)).cast("int")).alias(f"{c}_right") for c in ("rule_id", "learned_id")]))
+    return table.read()
