@@ -33,10 +33,10 @@ def group_candidates(valid: DataFrame, catalog: DataFrame) -> DataFrame:
     ).select(*GROUP, "pos", "item_id", "name")
 
 
-def match_candidates(valid: DataFrame, catalog: DataFrame, min_hot_rows: int = 100_000) -> DataFrame:
+def match_candidates(valid: DataFrame, catalog: DataFrame) -> DataFrame:
     """(request_id, pos, item_id, name) for every candidate of every valid request."""
     cands = group_candidates(valid, catalog)
-    joined = salted_join(valid.select("request_id", *GROUP), cands, GROUP, "request_id", min_hot_rows)
+    joined = salted_join(valid.select("request_id", *GROUP), cands, GROUP, "request_id")
     return joined.select("request_id", "pos", "item_id", "name")
 
 
@@ -89,7 +89,7 @@ def with_pick_key(picks: DataFrame) -> DataFrame:
 PICK_KEY = GROUP + ["_has_pick", "_pick"]
 
 
-def rank_suggestions(picks: DataFrame, scored: DataFrame, min_hot_rows: int = 100_000) -> DataFrame:
+def rank_suggestions(picks: DataFrame, scored: DataFrame) -> DataFrame:
     """Ranked, formatted suggestions per request.
 
     ``picks``: request_id, space_key, entity_type, q and ``pick`` (null for
@@ -99,16 +99,15 @@ def rank_suggestions(picks: DataFrame, scored: DataFrame, min_hot_rows: int = 10
     """
     keyed = with_pick_key(picks).select("request_id", *PICK_KEY)
     ranked = rank_situations(keyed.select(*PICK_KEY).distinct(), scored, PICK_KEY)
-    answered = salted_join(keyed, ranked, PICK_KEY, "request_id", min_hot_rows)
+    answered = salted_join(keyed, ranked, PICK_KEY, "request_id")
     return answered.select(*SUGGESTION_COLUMNS)
 
 
-def autocomplete(valid_with_picks: DataFrame, catalog: DataFrame, idf: DataFrame, name_vectors: DataFrame,
-                 min_hot_rows: int = 100_000) -> DataFrame:
+def autocomplete(valid_with_picks: DataFrame, catalog: DataFrame, idf: DataFrame, name_vectors: DataFrame) -> DataFrame:
     """Full ranked suggestions for valid requests that carry their ``pick``."""
     cands = group_candidates(valid_with_picks, catalog)
     scored = score_candidates(cands, idf, name_vectors)
-    return rank_suggestions(valid_with_picks, scored, min_hot_rows)
+    return rank_suggestions(valid_with_picks, scored)
 
 
 def completed(query: Column, name: Column) -> Column:

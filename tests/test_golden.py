@@ -76,7 +76,7 @@ def _answers(spark, catalog, history, cases):
     picks = pr.predict_value(valid, history).select("request_id", F.col("item_id").alias("pick"))
     with_picks = valid.select("request_id", *sg.GROUP).join(picks, "request_id")
     idf = tx.fit_idf(catalog)
-    out = sg.autocomplete(with_picks, catalog, idf, tx.tfidf_vectors(catalog, idf), min_hot_rows=1).collect()
+    out = sg.autocomplete(with_picks, catalog, idf, tx.tfidf_vectors(catalog, idf)).collect()
     result = {n: [] for n in range(len(cases))}
     for r in sorted(out, key=lambda r: (r.request_id, r.rank)):
         result[r.request_id].append(f"{r.item_id}*" if r.is_predicted else str(r.item_id))

@@ -29,7 +29,7 @@ def test_hot_key_is_spread_and_joins_as_before(spark):
     key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 70).alias("key")
     left = spark.range(4000).select(F.col("id").alias("request"), key)
     right = spark.range(900).select(F.when(F.col("id") < 500, 20).otherwise(F.col("id") % 40).alias("key"), F.col("id").alias("item"))
-    joined = salted_join(left, right, ["key"], "request", min_hot_rows=1).select("key", "request", "item")
+    joined = salted_join(left, right, ["key"], "request").select("key", "request", "item")
     plain = left.join(right, "key").select("key", "request", "item")
     assert joined.count() == plain.count() > 0
     assert joined.exceptAll(plain).isEmpty()
