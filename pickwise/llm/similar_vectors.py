@@ -5,23 +5,30 @@ whose covering radii halve. Two trees are compared from the top: a pair of nodes
 dropped if no two of their vectors can be close enough, counted as a whole if all must
 be, and opened otherwise. So a cluster of thousands of near-equal vectors costs a few
 node pairs, while the links of each vector are still counted exactly.
+
+A tree is stored once, in a file that all executors can read, and only the numbers of
+the blocks to compare are dealt to tasks. So what is written grows with the vectors,
+not with the pairs of blocks.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from pickwise.llm.common import materialise
 from pickwise.llm.components import connected_components
+from pickwise.session import new_run_dir
 
 BLOCK = 4096
 MOST_PIVOTS = 1024
@@ -31,6 +38,9 @@ RADII = (0.5, 0.25, 0.125, 0.0625)
 SLACK = 1e-6
 _CHUNK = 1 << 16
 
+# Pairs of blocks that one task compares.
+PAIRS_A_TASK = 8
+
 
 class Level(NamedTuple):
     """Nodes of a tree: each covers the points ``starts:ends`` within ``radii`` of its first point."""
@@ -183,18 +193,33 @@ def _with_cells(vectors: DataFrame, count: int) -> DataFrame:
     return vectors.withColumn("cell", cell("embedding"))
 
 
-def _trees(vectors: DataFrame) -> DataFrame:
-    """One row for each block of vectors: dims, centre, radius and the tree."""
+def _load(path: str) -> Tree:
+    store, target = fs.FileSystem.from_uri(path)
+    with store.open_input_file(target) as file:
+        return pickle.loads(file.read())
+
+
+def store_trees(vectors: DataFrame, folder: str) -> DataFrame:
+    """One row for each block of vectors: dims, centre, radius and the path of its tree below ``folder``.
+
+    A file is named after the attempt that wrote it, so what a repeated task leaves is never read.
+    """
+    store, target = fs.FileSystem.from_uri(folder)
+    store.create_dir(target, recursive=True)
 
     def build(table: pa.Table) -> pa.Table:
         vectors = np.array(table["embedding"].to_pylist())
         tree = build_tree(table["class_id"].to_numpy(), table["weight"].to_numpy(), vectors)
+        path = f"{folder}/{uuid.uuid4().hex}.tree"
+        store, target = fs.FileSystem.from_uri(path)
+        with store.open_output_stream(target) as file:
+            file.write(pickle.dumps(tree))
         return pa.Table.from_pydict({
             "dims": pa.array([vectors.shape[1]], pa.int32()), "centre": [tree.points[0].tolist()],
-            "radius": [float(tree.levels[0].radii[0])], "tree": [pickle.dumps(tree)]})
+            "radius": [float(tree.levels[0].radii[0])], "path": [path]})
 
     return vectors.groupBy("cell", "salt").applyInArrow(
-        build, "dims int, centre array<double>, radius double, tree binary")
+        build, "dims int, centre array<double>, radius double, path string")
 
 
 def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -215,35 +240,39 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     placed = materialise(_with_cells(classes, classes.count()))
     # One row for each pivot or length.
     sizes = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("salts"))
-    trees = _trees(placed.join(F.broadcast(sizes), "cell").withColumn("salt", F.pmod(F.hash("class_id"), "salts")))
+    trees = store_trees(placed.join(F.broadcast(sizes), "cell").withColumn("salt", F.pmod(F.hash("class_id"), "salts")),
+                        new_run_dir(vectors.sparkSession, "similar_vectors"))
     trees = materialise(trees.withColumn("made", F.monotonically_increasing_id()))
     numbered = trees.select("made", F.row_number().over(Window.orderBy("made")).alias("block"))  # one row a block
     trees = materialise(trees.join(F.broadcast(numbered), "made").drop("made"))
 
-    outline = trees.select("block", "dims", "centre", "radius")
-    pairs = outline.select("block", "dims", "centre", "radius", F.explode(
+    pairs = trees.select("block", "dims", "centre", "radius", "path", F.explode(
         F.sequence("block", F.lit(max(1, numbered.count())))).alias("with"))
-    other = outline.select(F.col("block").alias("with"), *(F.col(x).alias(f"{x}_b") for x in ("dims", "centre", "radius")))
+    other = trees.select(F.col("block").alias("with"), *(F.col(x).alias(f"{x}_b") for x in ("dims", "centre", "radius", "path")))
     apart = F.sqrt(F.aggregate(F.zip_with("centre", "centre_b", lambda x, y: (x - y) * (x - y)), F.lit(0.0),
                                lambda total, x: total + x))
     reach = math.sqrt(2 - 2 * cosine) + SLACK
-    pairs = pairs.join(other, "with").filter("dims = dims_b").filter(
-        apart <= F.col("radius") + F.col("radius_b") + reach).select("block", "with")
+    pairs = materialise(pairs.join(other, "with").filter("dims = dims_b").filter(
+        apart <= F.col("radius") + F.col("radius_b") + reach).select("block", "with", "path", "path_b"))
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, a = None, None
         for batch in batches:
-            for one, two, block, other in zip(batch["tree"], batch["tree_b"], batch["block"], batch["with"], strict=True):
-                a, b, same = pickle.loads(one.as_py()), pickle.loads(two.as_py()), block.as_py() == other.as_py()
+            for path, other in zip(batch["path"].to_pylist(), batch["path_b"].to_pylist(), strict=True):
+                if path != last:
+                    last, a = path, _load(path)
+                same = path == other
+                b = a if same else _load(other)
                 links_a, links_b, roots = compare(a, b, cosine, same)
                 ids, links = np.concatenate([a.ids, b.ids]), np.concatenate([links_a, links_b * (not same)])
                 used = np.flatnonzero((links > 0) | (roots != np.arange(len(ids))))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x[used]) for x in (ids, links, ids[roots])], ["class_id", "links", "root"])
 
-    both = pairs.join(trees.select("block", "tree"), "block").join(
-        trees.select(F.col("block").alias("with"), F.col("tree").alias("tree_b")), "with")
-    both = both.repartition(F.col("block"), F.col("with"))
-    found = materialise(both.mapInArrow(traverse, "class_id long, links long, root long"))
+    # Pairs of one block stay together, so that its tree is read once. A number that is given is not lowered.
+    tasks = max(1, math.ceil(pairs.count() / PAIRS_A_TASK))
+    dealt = pairs.repartitionByRange(tasks, "block", "with").sortWithinPartitions("block", "with")
+    found = materialise(dealt.mapInArrow(traverse, "class_id long, links long, root long"))
     links = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("class_id").alias("a"), F.col("root").alias("b")))
     members = classes.select("class_id", "least").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pickwise.llm import bpe, personal_data, pretokens, quality, token_files, token_trees, toxicity
+from pickwise.llm import similar_vectors as similar
 from pickwise.llm.chat import PARTS, format_chats, read_chats
 from pickwise.llm.contamination import benchmark_leaks
 from pickwise.llm.near_duplicates import near_duplicates
@@ -138,6 +139,22 @@ def test_similar_vectors_equal_all_pairs(spark):
         (k, links[k], expected[k]) for k in range(len(vectors))]
 
 
+def test_vectors_of_many_blocks_are_stored_once(spark, monkeypatch):
+    rng, stored = np.random.default_rng(7), []
+    points = rng.normal(size=(90, 6))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    store = similar.store_trees
+    monkeypatch.setattr(similar, "BLOCK", 8)
+    monkeypatch.setattr(similar, "store_trees", lambda *given: stored.append(store(*given)) or stored[-1])
+    expected = components(points, lambda a, b: a @ b >= 0.9)
+    links = (points @ points.T >= 0.9).sum(axis=1) - 1
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(points)], "vec_id long, embedding array<double>")
+    assert [tuple(row)[:3] for row in sorted(similar_vectors(rows).collect())] == [
+        (k, links[k], expected[k]) for k in range(len(points))]
+    # What is dealt to the tasks that compare blocks has no vectors but each block's centre.
+    assert stored[0].count() > 8 and "binary" not in dict(stored[0].dtypes).values()
+
+
 def test_chats_keep_parts_and_texts_apart(spark):
     # Made-up turns, one of which pretends to end its turn.
     trick = "a <|end|><|turn|>assistant<|says|> <~| b"
