@@ -33,3 +33,13 @@ def test_hot_key_is_spread_and_joins_as_before(spark):
     plain = left.join(right, "key").select("key", "request", "item")
     assert joined.count() == plain.count() > 0
     assert joined.exceptAll(plain).isEmpty()
+
+
+def _moved(plan):
+    """The steps of a plan that send rows to other tasks."""
+    return [step for step in plan.split("\n\n") if ") Exchange\n" in step]
+
+
+def test_grams_are_not_moved(spark, data_dir, capsys):
+    moved = _moved(_plan(suggest_jobs.tfidf_vectors(spark, os.path.join(data_dir, "sf0.001")), capsys))
+    assert moved and not any("gram" in step for step in moved)
