@@ -43,3 +43,8 @@ def _moved(plan):
 def test_grams_are_not_moved(spark, data_dir, capsys):
     moved = _moved(_plan(suggest_jobs.tfidf_vectors(spark, os.path.join(data_dir, "sf0.001")), capsys))
     assert moved and not any("gram" in step for step in moved)
+
+
+def test_ranked_rows_are_not_moved(spark, data_dir, capsys):
+    moved = _moved(_plan(suggest_jobs.answered(spark, os.path.join(data_dir, "sf0.001")), capsys))
+    assert moved and not any("is_predicted" in step or "display_text" in step for step in moved)
