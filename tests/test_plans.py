@@ -41,7 +41,9 @@ def _moved(plan):
 
 
 def test_grams_are_not_moved(spark, data_dir, capsys):
-    moved = _moved(_plan(suggest_jobs.tfidf_vectors(spark, os.path.join(data_dir, "sf0.001")), capsys))
+    vectors = suggest_jobs.tfidf_vectors(spark, os.path.join(data_dir, "sf0.001"))
+    assert vectors.columns == ["catalog_id", "entity", "name_lc", "gram", "weight"]
+    moved = _moved(_plan(vectors, capsys))
     assert moved and not any("gram" in step for step in moved)
 
 
