@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from pickwise.operators import text as tx
 from pickwise.operators.skew import salted_join
 from pickwise.plans import history_jobs, inputs, suggest_jobs
 
@@ -50,3 +51,16 @@ def test_grams_are_not_moved(spark, data_dir, capsys):
 def test_ranked_rows_are_not_moved(spark, data_dir, capsys):
     moved = _moved(_plan(suggest_jobs.answered(spark, os.path.join(data_dir, "sf0.001")), capsys))
     assert moved and not any("is_predicted" in step or "display_text" in step for step in moved)
+
+
+def test_stored_models_are_not_broadcast(spark, tmp_path, capsys):
+    # Grams take few bytes where they are stored and many once they are in memory.
+    names = spark.range(20).selectExpr("'a' as catalog_id", "'x' as entity", "id as pos", "concat('name ', id) as name")
+    tx.fit_idf(names).write.parquet(f"{tmp_path}/idf")
+    idf = spark.read.parquet(f"{tmp_path}/idf")
+    tx.tfidf_vectors(names, idf).write.parquet(f"{tmp_path}/weights")
+    texts = names.selectExpr("catalog_id", "entity", "'name' as q", "name as name_lc")
+    scores = tx.score_texts(texts, tx.text_vectors(texts, idf), spark.read.parquet(f"{tmp_path}/weights"))
+    steps = [step for step in _plan(scores, capsys).split("\n\n") if ") BroadcastExchange\n" in step]
+    assert not any("gram" in step for step in steps)
+    assert scores.filter("score > 0").count() == 20
