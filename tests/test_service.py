@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pickwise.functions.strings import ustrip
+from pickwise.operators import as_of
 from pickwise.operators import catalog as cat
 from pickwise.operators import predict as pr
 from pickwise.plans import history_jobs, inputs, predict_jobs, service_jobs, suggest_jobs
@@ -144,3 +145,36 @@ def test_text_after_a_json_object_makes_no_snapshot(spark):
     texts = spark.createDataFrame([('{"Task": 1} x',), ('{"Task": 1}',)], "form_state string")
     states = texts.select(predict_jobs.fm.parse_state(), predict_jobs.hist.parse_snapshot_text(F.col("form_state"))).collect()
     assert [tuple(row) for row in states] == [(None, None), ({"Task": 1}, {"Task": 1})]
+
+
+def test_snapshots_as_of_a_moment_cost_little_for_a_value_saved_again_and_again(spark):
+    # Made-up versions: 3,000 items of one user hold a value from some moment on, and it is asked for at 3,000 moments.
+    n, start = 3000, datetime(2026, 3, 1, tzinfo=timezone.utc)
+
+    def at(second):
+        return F.timestamp_seconds(F.lit(int(start.timestamp())) + second)
+
+    held = F.create_map(F.lit("Activity"), F.lit(7).cast("long"), F.lit("Assignee"), F.col("id"))
+    versions = spark.range(n).select(
+        F.lit(1).cast("long").alias("user_id"), F.lit(1).cast("long").alias("form_id"), F.lit("Activity").alias("entity"),
+        F.col("id").alias("item_id"), held.alias("snapshot"), ((F.col("id") * 7919) % 1000).alias("use_count"),
+        at(F.col("id")).alias("last_ts"), F.col("id").alias("behaviour_id"), at(F.col("id")).alias("since"),
+        F.lit(None).cast("timestamp").alias("until"))
+    triggers = spark.range(n).select(
+        F.col("id").alias("request_id"), F.lit(1).cast("long").alias("user_id"), F.lit(1).cast("long").alias("form_id"),
+        at(F.col("id")).alias("at"), F.lit("Activity").alias("trigger_datatype"), F.lit(7).cast("long").alias("trigger_dataid"))
+    best = as_of.best_snapshot_as_of(triggers, versions)
+    got = {row.request_id: row.snapshot["Assignee"] for row in best.collect()}
+    assert got == {t: max(range(t), key=lambda v: (v * 7919 % 1000, v)) for t in range(1, n)}
+    # No join of the plan made a row for each pair of a version and a moment.
+    joined, nodes = [], [best._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName().startswith("AdaptiveSparkPlan"):
+            nodes.append(node.executedPlan())
+        elif "QueryStage" in node.nodeName():
+            nodes.append(node.plan())
+        if "Join" in node.nodeName():
+            joined.append(node.metrics().apply("numOutputRows").value())
+    assert n <= max(joined) < 20 * n
