@@ -43,7 +43,7 @@ class CatalogStreamState:
         self.tables.commit(batch_id, catalog=new_catalog.select(*CATALOG_COLUMNS), loaded_spaces=best)
 
 
-def run_catalog_stream(spark: SparkSession, source: str, root: str, max_files: int = 1) -> CatalogStreamState:
+def run_catalog_stream(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> CatalogStreamState:
     state = CatalogStreamState(spark, root)
     stream = stream_table(spark, source, "picklist_responses", max_files)
     run_available(stream.writeStream.foreachBatch(state.apply_batch), f"{root}/checkpoint")

@@ -68,7 +68,7 @@ class WatermarkedEvents:
         emitted = self.tables.appended("output")
         return None if emitted is None else emitted.unionByName(self.drain(self.tables.latest("pending")))
 
-    def run(self, source: str, max_files: int | None = 1) -> DataFrame | None:
+    def run(self, source: str, max_files: int | None = None) -> DataFrame | None:
         """Read all new events of ``source``, a folder or glob, and return the result."""
         stream = stream_table(self.spark, source, "field_events", max_files)
         run_available(stream.writeStream.foreachBatch(self.apply_batch), f"{self.tables.root}/checkpoint")
@@ -108,7 +108,7 @@ class ProgressiveState(WatermarkedEvents):
 
 
 def progressive_stream(spark: SparkSession, source: str, root: str, delay_s: float = 3600.0,
-                       max_files: int | None = 1) -> DataFrame | None:
+                       max_files: int | None = None) -> DataFrame | None:
     """Selections with their form state from the events of ``source``; None before any event."""
     return ProgressiveState(spark, root, delay_s).run(source, max_files)
 
@@ -146,7 +146,7 @@ class DebounceState(WatermarkedEvents):
 
 
 def debounce_stream(spark: SparkSession, source: str, root: str, delay_s: float = 10.0, gap_ms: int = 200,
-                    max_files: int | None = 1) -> DataFrame | None:
+                    max_files: int | None = None) -> DataFrame | None:
     """Lookups from the keystrokes, clicks and focus events of ``source``; None before any event."""
     return DebounceState(spark, root, delay_s, gap_ms).run(source, max_files)
 
@@ -189,7 +189,7 @@ class UserSpaceState:
                                                    "logins", "first_seen")
 
 
-def run_user_space_stream(spark: SparkSession, source: str, root: str, max_files: int = 1) -> UserSpaceState:
+def run_user_space_stream(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> UserSpaceState:
     """Read all new login headers of ``source``, a folder or glob, into the directory below ``root``."""
     state = UserSpaceState(spark, root)
     stream = stream_table(spark, source, "logins", max_files)

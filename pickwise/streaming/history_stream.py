@@ -3,12 +3,13 @@
 Saves may arrive late, twice, or out of order, but the history must equal the
 batch rebuild, whose order numbers and ids are ranks in (saved_at, save_id,
 position) order. The stream therefore keeps order-free state that merges
-commutatively, upserted per micro-batch:
+commutatively, appended per micro-batch:
 
 * ``saves``: every distinct save_id seen, with its time, size and validity
-  (so repeated deliveries across batches are recognised), appended per batch;
-* ``keys``: per history key, the pick count, the latest pick (by its natural
-  order key) with its state, and the first pick's order key.
+  (so repeated deliveries across batches are recognised);
+* ``picked``: per history key that the batch picked, the pick count, the latest
+  pick (by its natural order key) with its state, and the first pick's order
+  key. Readers merge the rows of all batches, so no batch writes older keys again.
 
 Ranks are derived when the history is materialised. All tables of a batch are
 published by one commit record, so a batch replayed after a failure replaces
@@ -34,6 +35,16 @@ def _order():
     return F.struct("saved_at", "save_id", "pos")
 
 
+def _merged(picked: DataFrame) -> DataFrame:
+    """One row per history key from the rows that several batches left."""
+    return picked.groupBy(*HISTORY_KEY).agg(
+        F.sum("picks").alias("picks"),
+        F.max_by("latest", "latest_order").alias("latest"),
+        F.max("latest_order").alias("latest_order"),
+        F.min("first_order").alias("first_order"),
+    )
+
+
 class HistoryStreamState:
     """Order-free streaming state of the history below ``root``."""
 
@@ -61,29 +72,24 @@ class HistoryStreamState:
             F.col("_r.selected_dataid").alias("item_id"), "saved_at", "save_id", "pos",
             ustrip(F.col("_r.display_data")).alias("label"), F.col("_r.formdata_snapshot").alias("snapshot"),
         )
-        delta = picks.groupBy(*HISTORY_KEY).agg(
+        picked = picks.groupBy(*HISTORY_KEY).agg(
             F.count(F.lit(1)).alias("picks"),
             F.max_by(F.struct("label", "snapshot", F.col("saved_at").alias("ts")), _order()).alias("latest"),
             F.max(_order()).alias("latest_order"),
             F.min(_order()).alias("first_order"),
         )
-        previous = self.tables.latest("keys")
-        merged = delta if previous is None else previous.unionByName(delta).groupBy(*HISTORY_KEY).agg(
-            F.sum("picks").alias("picks"),
-            F.max_by("latest", "latest_order").alias("latest"),
-            F.max("latest_order").alias("latest_order"),
-            F.min("first_order").alias("first_order"),
-        )
-        tables = {"keys": merged.checkpoint(eager=True), "saves": saves, "quarantine": rejects}
+        tables = {"picked": picked, "saves": saves, "quarantine": rejects}
         if self.footprint:
-            tables["footprint"] = self._footprint_after(tables["keys"], picks.select("user_id").distinct())
+            counts, before = picked.select(*HISTORY_KEY, "picks"), self.tables.appended("picked")
+            counts = counts if before is None else counts.unionByName(before.select(*HISTORY_KEY, "picks"))
+            tables["footprint"] = self._footprint_after(counts, picks.select("user_id").distinct())
         self.tables.commit(batch_id, **tables)
 
-    def _footprint_after(self, keys: DataFrame, users: DataFrame) -> DataFrame:
-        """The footprint of all users, worked out anew for ``users``."""
+    def _footprint_after(self, counts: DataFrame, users: DataFrame) -> DataFrame:
+        """The footprint of all users, worked out anew for ``users`` from their picks by key and batch."""
+        keys = counts.join(users, "user_id", "left_semi").groupBy(*HISTORY_KEY).agg(F.sum("picks").alias("_p"))
         exported = self.export.join(users, "user_id", "left_semi")
-        both = exported.select(*HISTORY_KEY, F.col("use_count").alias("_e")).join(
-            keys.join(users, "user_id", "left_semi").select(*HISTORY_KEY, F.col("picks").alias("_p")), HISTORY_KEY, "full")
+        both = exported.select(*HISTORY_KEY, F.col("use_count").alias("_e")).join(keys, HISTORY_KEY, "full")
         fresh = both.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("n_rows"),
             (F.coalesce(F.sum("_e"), F.lit(0)) + F.coalesce(F.sum("_p"), F.lit(0))).alias("n_picks"))
@@ -96,9 +102,10 @@ class HistoryStreamState:
         """The history: the compacted export combined with the streamed keys, with ranks derived."""
         top = hist.max_of(export_rows, "behaviour_id")
         base = hist.compact_history(export_rows)
-        keys = self.tables.latest("keys")
-        if keys is None:
+        picked = self.tables.appended("picked")
+        if picked is None:
             return base
+        keys = _merged(picked)
         saves = self.tables.appended("saves").filter("valid").select("save_id", "saved_at", "n_records")
         seqs = with_global_rank(
             saves, ["saved_at", "save_id"], name="seq",
@@ -128,7 +135,7 @@ class HistoryStreamState:
 
 
 def run_history_stream(spark: SparkSession, source: str, root: str, footprint: bool = False,
-                       export: DataFrame | None = None, max_files: int = 1) -> HistoryStreamState:
+                       export: DataFrame | None = None, max_files: int | None = None) -> HistoryStreamState:
     """Run the save stream from ``source`` (folder or glob) over all available files."""
     state = HistoryStreamState(spark, root, footprint, export)
     stream = stream_table(spark, source, "form_saves", max_files)
@@ -155,7 +162,7 @@ def stream_history_footprint(spark: SparkSession, base: str) -> DataFrame:
     return result if result is not None else hist.history_footprint(export)
 
 
-def quarantine_stream(spark: SparkSession, source: str, root: str, max_files: int = 1) -> DataFrame:
+def quarantine_stream(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
     """Invalid saves of the stream, once per save_id, appended to a Parquet table."""
     stream = stream_table(spark, source, "form_saves", max_files)
     checked = hist.with_save_check(stream.dropDuplicates(["save_id"]))

@@ -96,3 +96,19 @@ def test_watermark_follows_all_events_and_drops_late_ones(spark, tmp_path):
     assert emitted() == [1]
     deliver(2, (3, 150, "Task", "click"), (4, 195, "Task", "click"), (1, 100, "Task", "click"))
     assert emitted() == [1, 4]
+
+
+def test_small_files_share_a_batch(spark, data_dir, tmp_path):
+    logins = spark.read.parquet(os.path.join(data_dir, "sf0.001", "logins.parquet"))
+    logins.repartition(5).write.parquet(f"{tmp_path}/source")
+    state = event_streams.run_user_space_stream(spark, f"{tmp_path}/source", f"{tmp_path}/state")
+    assert state.tables.last_batch() == 0
+
+
+def test_history_batches_store_only_their_own_picks(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "sf0.001")
+    inputs.saves(spark, base).repartition(3).write.parquet(f"{tmp_path}/source")
+    state = history_stream.run_history_stream(spark, f"{tmp_path}/source", f"{tmp_path}/state", max_files=1)
+    assert state.tables.last_batch() == 2
+    stored = state.tables.appended("picked").agg(F.sum("picks")).first()[0]
+    assert stored == inputs.selections(spark, base).count()
