@@ -2,11 +2,13 @@
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from pickwise.operators import text as tx
 from pickwise.operators.skew import salted_join
 from pickwise.plans import history_jobs, inputs, suggest_jobs
+from pickwise.session import ensure_settings
 
 
 def _plan(df, capsys):
@@ -64,3 +66,24 @@ def test_stored_models_are_not_broadcast(spark, tmp_path, capsys):
     steps = [step for step in _plan(scores, capsys).split("\n\n") if ") BroadcastExchange\n" in step]
     assert not any("gram" in step for step in steps)
     assert scores.filter("score > 0").count() == 20
+
+
+def test_python_workers_get_rows_by_size(spark):
+    ensure_settings(spark)
+
+    @F.pandas_udf("long")
+    def batch_size(texts: pd.Series) -> pd.Series:
+        return pd.Series([texts.str.len().sum()] * len(texts))
+
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("x"), F.lit(20_000)).alias("text"))
+    assert texts.agg(F.count("*")).first()[0] == 300
+    assert texts.select(batch_size("text").alias("size")).agg(F.max("size")).first()[0] < 2 << 20
+
+
+def test_lists_lie_in_as_many_partitions_as_shuffles_make(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "96")
+    try:
+        assert tx.list_tasks(spark.range(1)) == 96
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
