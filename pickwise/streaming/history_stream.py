@@ -78,9 +78,11 @@ class HistoryStreamState:
             F.max(_order()).alias("latest_order"),
             F.min(_order()).alias("first_order"),
         )
+        # Fails for a folder whose earlier batches kept their picks in another layout, rather than losing them.
+        before = self.tables.appended("picked")
         tables = {"picked": picked, "saves": saves, "quarantine": rejects}
         if self.footprint:
-            counts, before = picked.select(*HISTORY_KEY, "picks"), self.tables.appended("picked")
+            counts = picked.select(*HISTORY_KEY, "picks")
             counts = counts if before is None else counts.unionByName(before.select(*HISTORY_KEY, "picks"))
             tables["footprint"] = self._footprint_after(counts, picks.select("user_id").distinct())
         self.tables.commit(batch_id, **tables)
