@@ -108,16 +108,12 @@ class HistoryStreamState:
         if picked is None:
             return base
         keys = _merged(picked)
-        saves = self.tables.appended("saves").filter("valid").select("save_id", "saved_at", "n_records")
-        seqs = with_global_rank(
-            saves, ["saved_at", "save_id"], name="seq",
-            after_sort=lambda d: d.filter(F.col("n_records") > 0).select(
-                "save_id", "saved_at", F.explode(F.sequence(F.lit(0), F.col("n_records") - 1)).alias("pos")),
-        ).select("save_id", "pos", "seq")
-        last = seqs.select(F.col("save_id").alias("_ls"), F.col("pos").alias("_lp"), F.col("seq").alias("_lseq"))
-        first = seqs.select(F.col("save_id").alias("_fs"), F.col("pos").alias("_fp"), F.col("seq").alias("_fseq"))
-        ranked = keys.join(last, (keys.latest_order.save_id == last._ls) & (keys.latest_order.pos == last._lp)).join(
-            first, (keys.first_order.save_id == first._fs) & (keys.first_order.pos == first._fp))
+        saves = self.tables.appended("saves").filter("valid and n_records > 0").select("save_id", "saved_at", "n_records")
+        seqs = with_global_rank(saves, ["saved_at", "save_id"], name="seq", size="n_records")
+        last = seqs.select(F.col("save_id").alias("_ls"), F.col("seq").alias("_lseq"))
+        first = seqs.select(F.col("save_id").alias("_fs"), F.col("seq").alias("_fseq"))
+        ranked = keys.join(last, keys.latest_order.save_id == last._ls).join(first, keys.first_order.save_id == first._fs).withColumns({
+            "_lseq": F.col("_lseq") + F.col("latest_order.pos"), "_fseq": F.col("_fseq") + F.col("first_order.pos")})
         combined = base.join(ranked, HISTORY_KEY, "full")
         streamed = F.col("picks").isNotNull()
         out = combined.select(

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from pickwise.operators import text as tx
+from pickwise.operators.order import with_global_rank
 from pickwise.operators.skew import salted_join
 from pickwise.plans import history_jobs, inputs, suggest_jobs
 from pickwise.session import ensure_settings
@@ -87,3 +88,16 @@ def test_lists_lie_in_as_many_partitions_as_shuffles_make(spark):
         assert tx.list_tasks(spark.range(1)) == 96
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_only_narrow_rows_are_stored_to_order_saves(spark, data_dir, capsys):
+    plan = _plan(inputs.selections(spark, os.path.join(data_dir, "sf0.001")), capsys)
+    stored = [step for step in plan.split("\n\n") if ") Scan ExistingRDD" in step.strip().split("\n")[0]]
+    assert stored and not any("snapshot" in step or "records" in step for step in stored)
+
+
+def test_ranks_leave_room_for_sizes(spark):
+    rows = spark.range(40).select("id", (F.col("id") % 3 + 1).cast("int").alias("size"))
+    ranks = dict(with_global_rank(rows, ["id"], size="size").select("id", "rank").collect())
+    taken = [1 + sum(i % 3 + 1 for i in range(n)) for n in range(40)]
+    assert [ranks[n] for n in range(40)] == taken
