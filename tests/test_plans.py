@@ -5,6 +5,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
+from pickwise.operators import as_of
 from pickwise.operators import text as tx
 from pickwise.operators.order import with_global_rank
 from pickwise.operators.skew import salted_join
@@ -101,3 +102,9 @@ def test_ranks_leave_room_for_sizes(spark):
     ranks = dict(with_global_rank(rows, ["id"], size="size").select("id", "rank").collect())
     taken = [1 + sum(i % 3 + 1 for i in range(n)) for n in range(40)]
     assert [ranks[n] for n in range(40)] == taken
+
+
+def test_history_versions_are_dealt_once(spark, data_dir, capsys):
+    base = os.path.join(data_dir, "sf0.001")
+    versions = as_of.history_versions(inputs.export_rows(spark, base), inputs.selections(spark, base))
+    assert sum("entity" in step and "snapshot" in step for step in _moved(_plan(versions, capsys))) == 1
