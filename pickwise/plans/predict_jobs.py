@@ -100,7 +100,7 @@ def prediction_coverage(spark: SparkSession, base: str) -> DataFrame:
 def held_out_picks(spark: SparkSession, base: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Selections saved at or after ``cutoff`` with ``rule_id``, the value predicted from earlier history, and its source."""
     training = inputs.history(spark, base, before=cutoff)
-    held = inputs.selections(spark, base).filter(F.col("ts") >= ts_literal(cutoff)).withColumn("request_id", F.col("seq"))
+    held = inputs.selections(spark, base).filter(F.col("ts") >= ts_literal(cutoff)).withColumn("request_id", F.col("seq")).checkpoint(eager=True)
     as_requests = held.select(
         "request_id", "user_id", "form_id", F.col("entity").alias("entity_type"),
         F.map_filter("snapshot", lambda k, v: v.isNotNull() & (k != F.col("entity"))).alias("context"),
