@@ -161,10 +161,14 @@ def stream_history_footprint(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_stream(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
-    """Invalid saves of the stream, once per save_id, appended to a Parquet table."""
-    stream = stream_table(spark, source, "form_saves", max_files)
-    checked = hist.with_save_check(stream.dropDuplicates(["save_id"]))
-    rejects = checked.filter(F.col("reason").isNotNull()).select("save_id", "user_id", "saved_at", "reason", "bad_pos")
+    """Invalid saves of the stream, once per save_id, appended to a Parquet table.
+
+    Repeated deliveries are identical, so saves are checked first: only ids of invalid ones are
+    moved and remembered, without their records.
+    """
+    checked = hist.with_save_check(stream_table(spark, source, "form_saves", max_files))
+    rejects = checked.filter(F.col("reason").isNotNull()).select(
+        "save_id", "user_id", "saved_at", "reason", "bad_pos").dropDuplicates(["save_id"])
     out = f"{root}/quarantine"
     run_available(rejects.writeStream.format("parquet").option("path", out), f"{root}/checkpoint")
     return spark.read.parquet(out)

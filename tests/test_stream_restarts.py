@@ -1,6 +1,7 @@
 """Streams that stop between any two writes go on without losing or repeating anything."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from pickwise.operators.history import compact_history
 from pickwise.plans import catalog_jobs, forms_jobs, history_jobs, inputs
+from pickwise.schemas import FORM_SAVES
 from pickwise.streaming import catalog_stream, event_streams, history_stream
 
 LONG_S = 400 * 86_400.0
@@ -112,3 +114,16 @@ def test_history_batches_store_only_their_own_picks(spark, data_dir, tmp_path):
     assert state.tables.last_batch() == 2
     stored = state.tables.appended("picked").agg(F.sum("picks")).first()[0]
     assert stored == inputs.selections(spark, base).count()
+
+
+def test_quarantine_remembers_invalid_saves_only(spark, tmp_path):
+    # Made-up saves: the second has no records; both arrive twice.
+    schema = FORM_SAVES.simpleString()
+    made = [(1, datetime(2026, 3, 1), 7, 1, []), (2, datetime(2026, 3, 1), 7, 1, None)]
+    source, root = str(tmp_path / "source"), str(tmp_path / "state")
+    for part in (1, 2):
+        spark.createDataFrame(made, schema).write.parquet(f"{source}/part={part}")
+        found = history_stream.quarantine_stream(spark, source + "/*", root)
+        assert [(row["save_id"], row["reason"]) for row in found.collect()] == [(2, "null_records")]
+    state = spark.read.format("statestore").load(f"{root}/checkpoint")
+    assert [row["save_id"] for row in state.select("key.save_id").collect()] == [2]
