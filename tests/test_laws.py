@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pickwise.operators import forms as fm
+from pickwise.operators import history as hist
 from pickwise.plans import forms_jobs, history_jobs, suggest_jobs
 from pickwise.plans.reference_sql import ORACLE_SQL
-from pickwise.schemas import FIELD_EVENTS, HISTORY_COLUMNS
+from pickwise.schemas import FIELD_EVENTS, HISTORY, HISTORY_COLUMNS
 from pickwise.streaming import event_streams, history_stream
 
 SCALAR = [c for c in HISTORY_COLUMNS if c != "snapshot"]
@@ -115,3 +116,24 @@ def test_daily_replay_resumes_and_equals_rebuild(spark, base, tmp_path):
 
 def test_daily_replay_of_all_days_equals_rebuild(spark, base):
     assert _rows(history_jobs.replay_saves_daily(spark, base), SCALAR) == _rows(history_jobs.rebuild_history(spark, base), SCALAR)
+
+
+def test_daily_changes_read_the_selections_once(spark):
+    day = [datetime(2026, 3, d, 12, tzinfo=timezone.utc) for d in (1, 2, 3)]
+    stored = spark.createDataFrame([(1, 1, "Activity", 7, "old", {"Activity": 7}, 5, day[0], 3, 4)], HISTORY)
+    picks = [(1, 7, day[0]), (2, 8, day[0]), (3, 7, day[2]), (4, 9, day[1]), (5, 8, day[2]), (6, 8, day[2])]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(user):
+        read.add(1)
+        return user
+
+    selections = spark.createDataFrame(picks, "seq long, item_id long, ts timestamp").select(
+        "*", F.lit(1).cast("long").alias("user_id"), F.lit(1).cast("long").alias("form_id"), F.lit("Activity").alias("entity"),
+        F.concat(F.lit("pick "), "seq").alias("label"), F.create_map(F.lit("Activity"), "item_id").alias("snapshot"))
+    changes = hist.daily_changes(stored, selections.withColumn("user_id", counted("user_id")), id_floor=10)
+    got = changes.select("item_id", F.dayofmonth("day"), "use_count", "behaviour_id", "last_seq", "label").collect()
+    assert sorted(map(tuple, got)) == [
+        (7, 1, 6, 3, 5, "pick 1"), (7, 3, 7, 3, 7, "pick 3"), (8, 1, 1, 11, 6, "pick 2"), (8, 3, 3, 11, 10, "pick 6"), (9, 2, 1, 12, 8, "pick 4")]
+    assert read.value == len(picks)
